@@ -23,7 +23,7 @@ BOUNDS = (
 
 # Denominator per exact omics type, the line with the greatest line_no winning.
 DENOMS = (
-    "den AS (SELECT omics_type, CAST(arg_max(denominator, line_no) AS INTEGER) AS d "
+    "den AS (SELECT omics_type, CAST(arg_max_null(denominator, line_no) AS INTEGER) AS d "
     "FROM omics_denominators WHERE omics_type IS NOT NULL GROUP BY omics_type)"
 )
 

@@ -55,6 +55,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a table whose write finished (``_SUCCESS`` marker)."""
+    return _exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -76,7 +81,7 @@ def write_table(
     if _overlaps(path, list(inputs)):
         raise ValueError(f"refusing to write {path!r}: it overlaps an input of the same job")
     spark = df.sparkSession
-    if _exists(spark, path.rstrip("/") + "/_SUCCESS"):
+    if is_committed(spark, path):
         return path
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:

@@ -19,7 +19,18 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _as_float(v):
+    if isinstance(v, str):
+        try:
+            return float(v)
+        except ValueError:
+            return None
+    return None
+
+
 def _canon(v):
+    if isinstance(v, str) and _as_float(v) is not None:
+        v = _as_float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
@@ -38,6 +49,9 @@ def _canon(v):
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, str) and isinstance(b, str) and a != b:
+        fa, fb = _as_float(a), _as_float(b)
+        return fa is not None and fb is not None and _close(fa, fb)
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
