@@ -1,0 +1,36 @@
+"""Pivot of link counts into one column per domain."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on discovered pivot values; the report's schema has one column per value.
+MAX_PIVOT_VALUES = 10_000
+
+
+def discover_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -> list[str]:
+    """Sorted distinct non-null values of ``column``, refusing more than ``limit``.
+
+    The report's columns are these values, so they must be known before the plan is
+    built; a distributed ``distinct`` brings back only the value list.
+    """
+    values = df.where(F.col(column).isNotNull()).select(column).distinct().limit(limit + 1).collect()
+    if len(values) > limit:
+        raise ValueError(f"{column} has more than {limit} distinct values; pass an explicit list")
+    return sorted(r[0] for r in values)
+
+
+def pivot_sum(df: DataFrame, keys: list[str], pivot_col: str, value_col: str, values: list[str]) -> DataFrame:
+    """``groupBy(keys).pivot(pivot_col, values).sum(value_col)``, with clash-safe names.
+
+    A value equal to a key column's name becomes ``domain_<value>`` before the pivot so
+    no two output columns share a name; a null pivot value gets no column but its rows
+    still form groups. An absent cell is null.
+    """
+    clash = [v for v in values if v in keys]
+    renamed = [f"domain_{v}" if v in clash else v for v in values]
+    pivot = F.col(pivot_col)
+    if clash:
+        pivot = F.when(pivot.isin(clash), F.concat(F.lit("domain_"), pivot)).otherwise(pivot)
+    return df.withColumn(pivot_col, pivot).groupBy(*keys).pivot(pivot_col, renamed).agg(F.sum(value_col))
