@@ -16,14 +16,21 @@ def read_connectivity(
 
     For ``fmt='csv'`` the files are read tab-separated with a header and no type
     inference: inference would turn accession ``007`` into 7 and an all-integer score
-    column into ints. Other formats are read as stored.
+    column into ints. A delivery without a ``line_no`` column gets one that increases
+    with the position in the file (taken right after the scan), plus the file's name;
+    "last wins" then holds within each file. Other formats are read as stored.
     """
     opts = dict(options or {})
     if fmt == "csv":
         opts.setdefault("sep", "\t")
         opts.setdefault("header", "true")
         opts["inferSchema"] = "false"
-    return spark.read.format(fmt).options(**opts).load(path)
+    df = spark.read.format(fmt).options(**opts).load(path)
+    if "line_no" not in df.columns:
+        df = df.withColumn("line_no", F.monotonically_increasing_id())
+    if "file_name" not in df.columns:
+        df = df.withColumn("file_name", F.col("_metadata.file_name"))
+    return df
 
 
 def read_denominators(
