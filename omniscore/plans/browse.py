@@ -94,8 +94,9 @@ def approx_distinct_xrefs(catalog: DataFrame, rsd: float = DISTINCT_RSD) -> Data
         .groupBy("database")
         .agg(F.approx_count_distinct("id", rsd).alias("distinct_uniprot"))
     )
-    return n_docs.join(ids, ["database"], "left").select(
-        "database", "n_documents", F.coalesce("distinct_uniprot", F.lit(0)).alias("distinct_uniprot")
+    joined = n_docs.join(ids, n_docs["database"].eqNullSafe(ids["database"]), "left")
+    return joined.select(
+        n_docs["database"], "n_documents", F.coalesce("distinct_uniprot", F.lit(0)).alias("distinct_uniprot")
     )
 
 
