@@ -3,11 +3,14 @@
 Items and keys form a bipartite graph; two items are connected when a chain of shared
 keys joins them. Labels start as each item's own id and the smallest label is spread
 through the keys until nothing changes, so every item ends with the smallest id of its
-component. No step pairs up the items of one key: a key shared by a third of all items
+component. Each round also replaces a label by the label of that label (pointer jumping),
+so long chains settle in far fewer rounds than their length. No step pairs up the items of one key: a key shared by a third of all items
 costs one row per item per round, and its minimum is combined map-side.
 
-Each round's labels are checkpointed to the session's checkpoint folder, so the plan
-stays short however many rounds run and a lost executor only recomputes one round.
+The edge list is written once and each round's labels are written as a table under the
+session's checkpoint folder, so the plan of a round never grows with the number of
+rounds, each round is computed exactly once, and a lost executor only recomputes part
+of the current round.
 """
 
 from __future__ import annotations
@@ -15,30 +18,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omniscore.sinks.snapshot import checkpoint_root
+from omniscore.sinks.snapshot import new_run_folder
 
 MAX_ROUNDS = 200
 
 
-def connected_components(items: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def connected_components(
+    items: DataFrame, edges: DataFrame, work_dir: str | None = None, max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
     """Label each item with the smallest item id of its component.
 
     ``items``: one row per item, column ``item``. ``edges``: distinct ``(item, key)``
-    pairs. Returns ``item, component``. Raises if the labels have not settled after
-    ``max_rounds`` rounds.
+    pairs. Returns ``item, component``. ``work_dir`` holds the per-round tables (a new
+    folder under the checkpoint folder by default). Raises if the labels have not
+    settled after ``max_rounds`` rounds.
     """
-    checkpoint_root(items.sparkSession)
-    labels = items.select("item", F.col("item").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    root = work_dir or new_run_folder(items.sparkSession, "components")
+    edges = _materialize(edges.select("item", "key"), f"{root}/edges")
+    labels = _materialize(items.select("item", F.col("item").alias("label")), f"{root}/labels-0")
+    for i in range(1, max_rounds + 1):
         key_min = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_min, "key").groupBy("item").agg(F.min("key_label").alias("offer"))
-        joined = labels.join(offered, "item", "left")
-        improved = F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))
-        nxt = joined.select(
-            "item", F.when(improved, F.col("offer")).otherwise(F.col("label")).alias("label"), improved.alias("moved")
-        ).checkpoint()
-        moved = nxt.where("moved").limit(1).count()
-        labels = nxt.drop("moved")
-        if moved == 0:
+        spread = labels.join(offered, "item", "left").select(
+            "item", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        # Pointer jumping: a label is itself an item of the component whose own label is
+        # never larger, so taking the label's label halves chains instead of walking them.
+        parent = spread.select(F.col("item").alias("label"), F.col("label").alias("parent_label"))
+        step = spread.join(parent, "label", "left").select(
+            "item",
+            F.least("label", F.coalesce("parent_label", "label")).alias("label"),
+            (F.least("label", F.coalesce("parent_label", "label")) < F.col("old")).alias("moved"),
+        )
+        step = _materialize(step, f"{root}/labels-{i}")
+        labels = step.drop("moved")
+        if step.where("moved").limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
