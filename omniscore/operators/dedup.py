@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _projection(columns: list[str]) -> list[Column | str]:
+    """Top-level columns as they are; ``parent.leaf`` paths rebuilt as a pruned ``parent``
+    struct holding only the named leaves, so later ``parent.leaf`` references still work."""
+    out: list[Column | str] = []
+    nested: dict[str, list[str]] = {}
+    for c in columns:
+        if "." in c:
+            parent, leaf = c.split(".", 1)
+            nested.setdefault(parent, []).append(leaf)
+        else:
+            out.append(c)
+    for parent, leaves in nested.items():
+        out.append(F.struct(*[F.col(f"{parent}.{leaf}").alias(leaf) for leaf in leaves]).alias(parent))
+    return out
 
 
 def documents(catalog: DataFrame, *columns: str) -> DataFrame:
     """One row per ``_id``, keeping only ``columns`` (all when none are given).
 
     Rows sharing an ``_id`` are copies of one stored document, so any of them will do.
-    Project first: the dedup shuffles only the columns a job reads. The aggregation is
-    combined map-side, so a document copied into a third of all rows still reaches the
-    shuffle as one row per input split.
+    Project first: the dedup shuffles only the columns a job reads, and a nested path
+    such as ``additional.view_count`` keeps just that field of the struct, so the scan
+    reads only it. The aggregation is combined map-side, so a document copied into a
+    third of all rows still reaches the shuffle as one row per input split.
     """
     cols = list(columns)
     if cols and "_id" not in cols:
         cols = ["_id", *cols]
-    df = catalog.select(*cols) if cols else catalog
+    df = catalog.select(*_projection(cols)) if cols else catalog
     return df.dropDuplicates(["_id"])

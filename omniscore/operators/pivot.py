@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Upper bound on discovered pivot values; the report's schema has one column per value.
 MAX_PIVOT_VALUES = 10_000
 
+# Up to this many values the pivot is one aggregation of conditional sums (one shuffle);
+# beyond it Spark's two-phase pivot keeps the number of aggregate buffers small.
+CONDITIONAL_PIVOT_LIMIT = 64
+
 
 def discover_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -> list[str]:
     """Sorted distinct non-null values of ``column``, refusing more than ``limit``.
@@ -24,13 +28,21 @@ def discover_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -
 def pivot_sum(df: DataFrame, keys: list[str], pivot_col: str, value_col: str, values: list[str]) -> DataFrame:
     """``groupBy(keys).pivot(pivot_col, values).sum(value_col)``, with clash-safe names.
 
-    A value equal to a key column's name becomes ``domain_<value>`` before the pivot so
-    no two output columns share a name; a null pivot value gets no column but its rows
-    still form groups. An absent cell is null.
+    A value equal to a key column's name becomes ``domain_<value>`` so no two output
+    columns share a name; a null pivot value gets no column but its rows still form
+    groups. An absent cell is null.
+
+    A short value list is summed with one conditional sum per value in a single
+    aggregation, so the rows are shuffled once by the keys (combined map-side); a long
+    list uses Spark's pivot, which first aggregates by keys and value.
     """
+    names = [f"domain_{v}" if v in keys else v for v in values]
+    if len(values) <= CONDITIONAL_PIVOT_LIMIT:
+        pivot, value = F.col(pivot_col), F.col(value_col)
+        sums = [F.sum(F.when(pivot == F.lit(v), value)).alias(n) for v, n in zip(values, names)]
+        return df.groupBy(*keys).agg(*sums) if sums else df.select(*keys).distinct()
     clash = [v for v in values if v in keys]
-    renamed = [f"domain_{v}" if v in clash else v for v in values]
     pivot = F.col(pivot_col)
     if clash:
         pivot = F.when(pivot.isin(clash), F.concat(F.lit("domain_"), pivot)).otherwise(pivot)
-    return df.withColumn(pivot_col, pivot).groupBy(*keys).pivot(pivot_col, renamed).agg(F.sum(value_col))
+    return df.withColumn(pivot_col, pivot).groupBy(*keys).pivot(pivot_col, names).agg(F.sum(value_col))

@@ -39,7 +39,8 @@ def _value_counts(docs: DataFrame, parent: str, fields: list[str], kind_col: str
 
 def annotation_facets(catalog: DataFrame) -> DataFrame:
     """Documents carrying each exact value of omics type, species, tissue and disease."""
-    return _value_counts(documents(catalog, "additional"), "additional", FACET_FIELDS, "field", "value")
+    docs = documents(catalog, *[f"additional.{f}" for f in FACET_FIELDS])
+    return _value_counts(docs, "additional", FACET_FIELDS, "field", "value")
 
 
 def xref_usage(catalog: DataFrame) -> DataFrame:
@@ -57,9 +58,8 @@ def top_datasets_by_views(catalog: DataFrame, k: int = 10) -> DataFrame:
 
     The row-number filter is applied per task before the shuffle as well as after it.
     """
-    docs = documents(catalog, "accession", "database", "additional").select(
-        "_id", "accession", "database", views().alias("views")
-    )
+    # Copies share every field, so the count is cleaned before the dedup shuffles it.
+    docs = documents(catalog.select("_id", "accession", "database", views().alias("views")))
     w = Window.partitionBy("database").orderBy(
         F.desc("views"), F.asc_nulls_last("accession"), F.asc_nulls_last("_id")
     )
@@ -73,7 +73,7 @@ def approx_view_quantiles(catalog: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     ``percentile_approx`` keeps a mergeable sketch per group; with ``accuracy`` 1000 the
     rank error is at most 0.1% of the group's size.
     """
-    docs = documents(catalog, "database", "additional").select("database", views().alias("views"))
+    docs = documents(catalog.select("_id", "database", views().alias("views"))).select("database", "views")
     q = F.percentile_approx("views", [0.5, 0.9], accuracy)
     return docs.groupBy("database").agg(F.count("*").alias("n_documents"), q.alias("q")).select(
         "database", "n_documents", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")

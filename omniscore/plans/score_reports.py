@@ -116,7 +116,7 @@ def stale_stored_scores(catalog: DataFrame, denominators: DataFrame, rel_tol: fl
 
 def metric_store_mismatch(catalog: DataFrame) -> DataFrame:
     """Documents and metrics whose first text count disagrees with its numeric copy."""
-    docs = documents(catalog, "additional", "scores")
+    docs = documents(catalog, *[f"additional.{METRIC_COUNT_FIELD[m]}" for m in METRICS], "scores")
     cols = {}
     for m, sf in zip(METRICS, SCORE_FIELDS):
         text = lenient_double(F.get(F.col(f"additional.{METRIC_COUNT_FIELD[m]}"), 0))

@@ -83,3 +83,22 @@ def test_import_changes_only_normalized_connections(spark, sf01):
             assert [r for r in before if r["_id"] == k][0]["additional"] is None
     twice = patching.import_connectivity(patched, deliveries).drop("__patched").collect()
     assert sorted(map(repr, twice)) == sorted(map(repr, after))
+
+
+def test_pivot_paths_agree(spark, sf01, monkeypatch):
+    """The single-aggregation pivot and Spark's two-phase pivot give the same report,
+    including domains named like key columns and rows without a domain."""
+    from omniscore.operators import pivot
+    from omniscore.operators.pivot import discover_values, pivot_sum
+    from omniscore.plans.domains import REPORT_KEYS, report_rows
+    from omniscore.sources import TableFolder
+
+    rows = report_rows(TableFolder(spark, sf01).catalog())
+    values = discover_values(rows, "finalDomain")
+    assert "accession" in values or "database" in values or len(values) > 1
+    monkeypatch.setattr(pivot, "CONDITIONAL_PIVOT_LIMIT", len(values))
+    short = pivot_sum(rows, REPORT_KEYS, "finalDomain", "domainCount", values)
+    monkeypatch.setattr(pivot, "CONDITIONAL_PIVOT_LIMIT", 0)
+    long = pivot_sum(rows, REPORT_KEYS, "finalDomain", "domainCount", values)
+    assert short.columns == long.columns
+    assert sorted(map(repr, short.collect())) == sorted(map(repr, long.collect()))
