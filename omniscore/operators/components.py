@@ -4,10 +4,16 @@ Items and keys form a bipartite graph; two items are connected when a chain of s
 keys joins them. Labels start as each item's own id and the smallest label is spread
 through the keys until nothing changes, so every item ends with the smallest id of its
 component. Each round also replaces a label by the label of that label (pointer jumping),
-so long chains settle in far fewer rounds than their length. No step pairs up the items of one key: a key shared by a third of all items
-costs one row per item per round, and its minimum is combined map-side.
+so long chains settle in far fewer rounds than their length. No step pairs up the items
+of one key: a key shared by a third of all items costs one row per item, and its minimum
+is combined map-side.
 
-The edge list is written once and each round's labels are written as a table under the
+Rounds are semi-naive: a key offers its label again only when it dropped in the previous
+round, and only items whose label dropped update their keys. Late rounds touch a small
+frontier, which is broadcast once its size is checked, so the edge list is scanned
+instead of shuffled.
+
+The edge list is written once and each round's labels are written as tables under the
 session's checkpoint folder, so the plan of a round never grows with the number of
 rounds, each round is computed exactly once, and a lost executor only recomputes part
 of the current round.
@@ -15,17 +21,29 @@ of the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from omniscore.operators.lookup import broadcast_if_small
 from omniscore.sinks.snapshot import new_run_folder
 
 MAX_ROUNDS = 200
 
+# A frontier of changed items or keys up to this many rows is broadcast to the edge scan.
+FRONTIER_BROADCAST_ROWS = 1_000_000
+
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _materialize(df: DataFrame, path: str, flag: str | None = None) -> tuple[DataFrame, int]:
+    """Write ``df`` to ``path`` and read it back, counting rows with ``flag`` set during the write."""
+    n = 0
+    if flag:
+        obs = Observation(f"count-{flag}")
+        df = df.observe(obs, F.count_if(F.col(flag)).alias("n"))
+        df.write.mode("errorifexists").parquet(path)
+        n = obs.get["n"]
+    else:
+        df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), n
 
 
 def connected_components(
@@ -39,24 +57,37 @@ def connected_components(
     settled after ``max_rounds`` rounds.
     """
     root = work_dir or new_run_folder(items.sparkSession, "components")
-    edges = _materialize(edges.select("item", "key"), f"{root}/edges")
-    labels = _materialize(items.select("item", F.col("item").alias("label")), f"{root}/labels-0")
+    edges, _ = _materialize(edges.select("item", "key"), f"{root}/edges")
+    labels, _ = _materialize(items.select("item", F.col("item").alias("label")), f"{root}/labels-0")
+    keys, _ = _materialize(
+        edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("label")), f"{root}/keys-0"
+    )
+    changed_keys = keys
     for i in range(1, max_rounds + 1):
-        key_min = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_min, "key").groupBy("item").agg(F.min("key_label").alias("offer"))
+        frontier = broadcast_if_small(changed_keys, FRONTIER_BROADCAST_ROWS)
+        offered = edges.join(frontier, "key").groupBy("item").agg(F.min("label").alias("offer"))
         spread = labels.join(offered, "item", "left").select(
             "item", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         # Pointer jumping: a label is itself an item of the component whose own label is
         # never larger, so taking the label's label halves chains instead of walking them.
         parent = spread.select(F.col("item").alias("label"), F.col("label").alias("parent_label"))
+        new_label = F.least("label", F.coalesce("parent_label", "label"))
         step = spread.join(parent, "label", "left").select(
-            "item",
-            F.least("label", F.coalesce("parent_label", "label")).alias("label"),
-            (F.least("label", F.coalesce("parent_label", "label")) < F.col("old")).alias("moved"),
+            "item", new_label.alias("label"), (new_label < F.col("old")).alias("moved")
         )
-        step = _materialize(step, f"{root}/labels-{i}")
+        step, n_moved = _materialize(step, f"{root}/labels-{i}", "moved")
         labels = step.drop("moved")
-        if step.where("moved").limit(1).count() == 0:
+        if n_moved == 0:
             return labels.withColumnRenamed("label", "component")
+        moved = broadcast_if_small(step.where("moved").select("item", "label"), FRONTIER_BROADCAST_ROWS)
+        lowered = edges.join(moved, "item").groupBy("key").agg(F.min("label").alias("lower"))
+        key_step = keys.join(lowered, "key", "left").select(
+            "key",
+            F.least("label", F.coalesce("lower", "label")).alias("label"),
+            F.coalesce(F.col("lower") < F.col("label"), F.lit(False)).alias("changed"),
+        )
+        key_step, _ = _materialize(key_step, f"{root}/keys-{i}")
+        keys = key_step.drop("changed")
+        changed_keys = key_step.where("changed").drop("changed")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
