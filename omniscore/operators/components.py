@@ -10,7 +10,7 @@ is combined map-side.
 
 Rounds are semi-naive: a key offers its label again only when it dropped in the previous
 round, and only items whose label dropped update their keys. Late rounds touch a small
-frontier, which is broadcast once its size is checked, so the edge list is scanned
+frontier, which is broadcast when the count taken while writing it is within a bound, so the edge list is scanned
 instead of shuffled.
 
 The edge list is written once and each round's labels are written as tables under the
@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from omniscore.operators.lookup import broadcast_if_small
 from omniscore.sinks.snapshot import new_run_folder
 
 MAX_ROUNDS = 200
@@ -46,6 +45,11 @@ def _materialize(df: DataFrame, path: str, flag: str | None = None) -> tuple[Dat
     return df.sparkSession.read.parquet(path), n
 
 
+def _frontier(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast when its counted size is within the bound."""
+    return F.broadcast(df) if rows <= FRONTIER_BROADCAST_ROWS else df
+
+
 def connected_components(
     items: DataFrame, edges: DataFrame, work_dir: str | None = None, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
@@ -59,12 +63,12 @@ def connected_components(
     root = work_dir or new_run_folder(items.sparkSession, "components")
     edges, _ = _materialize(edges.select("item", "key"), f"{root}/edges")
     labels, _ = _materialize(items.select("item", F.col("item").alias("label")), f"{root}/labels-0")
-    keys, _ = _materialize(
-        edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("label")), f"{root}/keys-0"
-    )
+    first = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("label"), F.lit(True).alias("changed"))
+    key_step, n_changed = _materialize(first, f"{root}/keys-0", "changed")
+    keys = key_step.drop("changed")
     changed_keys = keys
     for i in range(1, max_rounds + 1):
-        frontier = broadcast_if_small(changed_keys, FRONTIER_BROADCAST_ROWS)
+        frontier = _frontier(changed_keys, n_changed)
         offered = edges.join(frontier, "key").groupBy("item").agg(F.min("label").alias("offer"))
         spread = labels.join(offered, "item", "left").select(
             "item", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
@@ -80,14 +84,14 @@ def connected_components(
         labels = step.drop("moved")
         if n_moved == 0:
             return labels.withColumnRenamed("label", "component")
-        moved = broadcast_if_small(step.where("moved").select("item", "label"), FRONTIER_BROADCAST_ROWS)
+        moved = _frontier(step.where("moved").select("item", "label"), n_moved)
         lowered = edges.join(moved, "item").groupBy("key").agg(F.min("label").alias("lower"))
         key_step = keys.join(lowered, "key", "left").select(
             "key",
             F.least("label", F.coalesce("lower", "label")).alias("label"),
             F.coalesce(F.col("lower") < F.col("label"), F.lit(False)).alias("changed"),
         )
-        key_step, _ = _materialize(key_step, f"{root}/keys-{i}")
+        key_step, n_changed = _materialize(key_step, f"{root}/keys-{i}", "changed")
         keys = key_step.drop("changed")
         changed_keys = key_step.where("changed").drop("changed")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
