@@ -114,18 +114,54 @@ def stale_stored_scores(catalog: DataFrame, denominators: DataFrame, rel_tol: fl
     return long.where(stale).select("_id", "metric", "stored", "fresh")
 
 
-def metric_store_mismatch(catalog: DataFrame) -> DataFrame:
-    """Documents and metrics whose first text count disagrees with its numeric copy."""
-    docs = documents(catalog, *[f"additional.{METRIC_COUNT_FIELD[m]}" for m in METRICS], "scores")
-    cols = {}
+def metric_store_pairs(catalog: DataFrame) -> DataFrame:
+    """Per document and metric: the first text count as a number and its numeric copy.
+
+    ``_id, database, metric, text_value, numeric_value``; unreadable text and a NaN copy
+    are null. The text is parsed before the dedup, so only two doubles per metric cross
+    the shuffle.
+    """
+    parsed, cols = [], {}
     for m, sf in zip(METRICS, SCORE_FIELDS):
+        name = sf.removesuffix("Count")
         text = lenient_double(F.get(F.col(f"additional.{METRIC_COUNT_FIELD[m]}"), 0))
         num = F.col(f"scores.{sf}")
-        cols[sf.removesuffix("Count")] = [text, F.when(~F.isnan(num), num)]
-    long = _unpivot(docs, ["_id"], cols, ["text_value", "numeric_value"])
+        parsed += [text.alias(f"t_{name}"), F.when(~F.isnan(num), num).alias(f"n_{name}")]
+        cols[name] = [F.col(f"t_{name}"), F.col(f"n_{name}")]
+    docs = documents(catalog.select("_id", "database", *parsed))
+    return _unpivot(docs, ["_id", "database"], cols, ["text_value", "numeric_value"])
+
+
+def _mismatch() -> Column:
+    t, n = F.col("text_value"), F.col("numeric_value")
+    return (t.isNull() != n.isNull()) | (t.isNotNull() & n.isNotNull() & ~t.eqNullSafe(n))
+
+
+def metric_store_mismatch(catalog: DataFrame) -> DataFrame:
+    """Documents and metrics whose first text count disagrees with its numeric copy."""
+    return metric_store_pairs(catalog).where(_mismatch()).select("_id", "metric", "text_value", "numeric_value")
+
+
+def score_drift_by_database(catalog: DataFrame) -> DataFrame:
+    """Per database and metric, how far the numeric copies drift from the text counts.
+
+    ``n_documents``: documents of the database; ``n_compared``: documents where both
+    sides are numbers (a NaN text count is left out); ``n_mismatch``: documents where
+    exactly one side is null or both differ; ``mean_abs_diff`` and ``max_abs_diff``: over
+    the compared documents (null when none). Aggregated map-side per database, so a
+    database with a large share of the catalog is summed in partial aggregates.
+    """
+    pairs = metric_store_pairs(catalog)
     t, n = F.col("text_value"), F.col("numeric_value")
-    mismatch = (t.isNull() != n.isNull()) | (t.isNotNull() & n.isNotNull() & ~t.eqNullSafe(n))
-    return long.where(mismatch).select("_id", "metric", "text_value", "numeric_value")
+    compared = t.isNotNull() & n.isNotNull() & ~F.isnan(t)
+    diff = F.when(compared, F.abs(t - n))
+    return pairs.groupBy("database", "metric").agg(
+        F.count("*").alias("n_documents"),
+        F.count_if(compared).alias("n_compared"),
+        F.count_if(_mismatch()).alias("n_mismatch"),
+        F.avg(diff).alias("mean_abs_diff"),
+        F.max(diff).alias("max_abs_diff"),
+    )
 
 
 def write_document_scores(catalog: DataFrame, denominators: DataFrame, out_path: str, inputs: list[str]) -> str:
@@ -170,6 +206,11 @@ def stale_stored_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stale_stored_scores(t.catalog(), t.denominators())
 
 
+def score_drift_by_database_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift between text counts and numeric copies, per database and metric."""
+    return score_drift_by_database(TableFolder(spark, tables_dir).catalog())
+
+
 def metric_store_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts that disagree with their numeric copies."""
     return metric_store_mismatch(TableFolder(spark, tables_dir).catalog())
@@ -218,6 +259,19 @@ METRIC_STORE_MISMATCH_SQL = f"WITH {_q.DOCS}, l AS (" + " UNION ALL ".join(
     f"CASE WHEN NOT isnan(scores.{sf}) THEN scores.{sf} END AS n FROM docs"
     for m, sf in zip(METRICS, SCORE_FIELDS)
 ) + ") SELECT * FROM l WHERE (t IS NULL) <> (n IS NULL) OR (t IS NOT NULL AND n IS NOT NULL AND t <> n)"
+# Per database and metric: documents, compared pairs, mismatches and the absolute drift.
+SCORE_DRIFT_BY_DATABASE_SQL = f"WITH {_q.DOCS}, l AS (" + " UNION ALL ".join(
+    f"SELECT database, '{sf.removesuffix('Count')}' AS metric, {_TEXT[m]} AS t, "
+    f"CASE WHEN NOT isnan(scores.{sf}) THEN scores.{sf} END AS n FROM docs"
+    for m, sf in zip(METRICS, SCORE_FIELDS)
+) + (
+    ") SELECT database, metric, count(*), "
+    "count(*) FILTER (WHERE t IS NOT NULL AND n IS NOT NULL AND NOT isnan(t)), "
+    "count(*) FILTER (WHERE (t IS NULL) <> (n IS NULL) OR (t IS NOT NULL AND n IS NOT NULL AND t <> n)), "
+    "avg(abs(t - n)) FILTER (WHERE t IS NOT NULL AND n IS NOT NULL AND NOT isnan(t)), "
+    "max(abs(t - n)) FILTER (WHERE t IS NOT NULL AND n IS NOT NULL AND NOT isnan(t)) "
+    "FROM l GROUP BY database, metric"
+)
 DOCUMENT_SCORES_SQL = _DOC_SQL
 STALE_STORED_SCORES_SQL = (
     f"WITH {_DS}, d AS (SELECT DISTINCT ON (_id) * FROM catalog), l AS ("

@@ -188,3 +188,23 @@ def test_nan_search_count_scores_nan(spark, scratch, denoms):
 def test_bounds_object_matches_row(catalog):
     b = Bounds.of(catalog)
     assert b.lo("viewCount") == 10.0 and b.hi("downloadCount") == 200.0
+
+
+def test_score_drift_by_database(catalog):
+    from omniscore.plans.score_reports import score_drift_by_database
+
+    got = {
+        (r["database"], r["metric"]): (r["n_documents"], r["n_compared"], r["n_mismatch"], r["mean_abs_diff"],
+                                       r["max_abs_diff"])
+        for r in score_drift_by_database(catalog).collect()
+    }
+    # db1: a5 has text counts but no numeric copies; a4 has NaN copies; a2's search copy is NaN.
+    assert got[("db1", "citation")] == (4, 2, 1, 0.0, 0.0)
+    assert got[("db1", "view")] == (4, 2, 0, 0.0, 0.0)
+    assert got[("db1", "search")] == (4, 1, 3, 0.0, 0.0)
+    # db2: a6's first view count is 410 against a copy of 60; its download text 0.1 against 100.
+    n, c, m, mean, mx = got[("db2", "view")]
+    assert (n, c, m, mean, mx) == (3, 2, 1, 175.0, 350.0)
+    n, c, m, mean, mx = got[("db2", "download")]
+    assert (n, c, m) == (3, 2, 1) and _close(mean, 49.95) and _close(mx, 99.9)
+    assert len(got) == 10
