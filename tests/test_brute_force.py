@@ -197,3 +197,48 @@ def test_domain_totals_stream_matches_python(spark, data_root, folder, scratch):
         assert got[k][1] == n
         assert (got[k][0] is None and t is None) or math.isclose(got[k][0], t, rel_tol=1e-9) or (
             math.isnan(got[k][0]) and math.isnan(t))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_xref_component_summary_matches_union_find(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    docs = _docs(root)
+    parent = {d["_id"]: d["_id"] for d in docs}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    ids_of = {}
+    owner = {}
+    for d in docs:
+        x = d["crossReferences"] or {}
+        ids = {k for k in (x.get("ensembl") or []) + (x.get("uniprot") or []) if k is not None}
+        ids_of[d["_id"]] = ids
+        for k in ids:
+            if k in owner:
+                a, b = find(owner[k]), find(d["_id"])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                owner[k] = d["_id"]
+    members = collections.defaultdict(list)
+    for d in docs:
+        members[find(d["_id"])].append(d)
+    want = {}
+    for comp, ds in members.items():
+        counts = collections.Counter(k for d in ds for k in ids_of[d["_id"]])
+        dbs = {d["database"] for d in ds if d["database"] is not None}
+        if counts:
+            best = max(counts.values())
+            top = (min(k for k, n in counts.items() if n == best), best)
+        else:
+            top = (None, None)
+        want[comp] = (len(ds), len(dbs), *top)
+    got = {
+        r["component"]: (r["size"], r["n_databases"], r["top_xref_id"], r["top_xref_documents"])
+        for r in xrefs.xref_component_summary_job(spark, root).collect()
+    }
+    assert got == want
