@@ -7,7 +7,7 @@ space does not match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniscore.functions import lenient_double
@@ -59,24 +59,31 @@ def connectivity_conflicts(connectivity: DataFrame) -> DataFrame:
 
 def patch_match_counts(catalog: DataFrame, connectivity: DataFrame) -> DataFrame:
     """One row: rows read, distinct keys, keys matched and unmatched, rows with a null key,
-    and documents an import would patch."""
+    and documents an import would patch.
+
+    The delivery rows, the distinct keys and the patched documents each become rows of
+    0/1 indicator columns; their union is summed in one aggregation, so every input is
+    read once and no subquery or join combines the counts.
+    """
     keys = connectivity.where(not_null_key(KEY)).select(*KEY).distinct()
     marked = keys.join(catalog_keys(catalog).withColumn("__hit", F.lit(1)), KEY, "left")
-    key_stats = marked.agg(
-        F.count("*").alias("keys"), F.coalesce(F.sum("__hit"), F.lit(0)).cast("long").alias("keys_matched")
-    )
-    patched_docs = documents(catalog, *KEY).join(keys, KEY, "left_semi").agg(F.count("*").alias("n"))
-    base = connectivity.agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(~not_null_key(KEY)).alias("null_key_rows"),
-    )
-    return base.select(
+    patched = documents(catalog, *KEY).join(keys, KEY, "left_semi")
+    names = ["rows_read", "null_key_rows", "keys", "matched", "patched"]
+
+    def indicators(df: DataFrame, **set_: Column) -> DataFrame:
+        return df.select(*[set_.get(n, F.lit(0)).cast("long").alias(n) for n in names])
+
+    rows = indicators(connectivity, rows_read=F.lit(1), null_key_rows=~not_null_key(KEY))
+    rows = rows.unionByName(indicators(marked, keys=F.lit(1), matched=F.coalesce(F.col("__hit"), F.lit(0))))
+    rows = rows.unionByName(indicators(patched, patched=F.lit(1)))
+    t = rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    return t.select(
         "rows_read",
-        key_stats.select("keys").scalar().alias("keys"),
-        key_stats.select("keys_matched").scalar().alias("keys_matched"),
-        (key_stats.select("keys").scalar() - key_stats.select("keys_matched").scalar()).alias("keys_unmatched"),
+        "keys",
+        F.col("matched").alias("keys_matched"),
+        (F.col("keys") - F.col("matched")).alias("keys_unmatched"),
         "null_key_rows",
-        patched_docs.select("n").scalar().alias("documents_patched"),
+        F.col("patched").alias("documents_patched"),
     )
 
 
