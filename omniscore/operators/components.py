@@ -28,8 +28,9 @@ from omniscore.sinks.snapshot import new_run_folder
 
 MAX_ROUNDS = 200
 
-# A frontier of changed items or keys up to this many rows is broadcast to the edge scan.
-FRONTIER_BROADCAST_ROWS = 1_000_000
+# A frontier of changed items or keys up to this many rows (two ids each, some 20 MB)
+# is broadcast to the edge scan; a larger one is joined by shuffle.
+FRONTIER_BROADCAST_ROWS = 200_000
 
 
 def _materialize(df: DataFrame, path: str, flag: str | None = None) -> tuple[DataFrame, int]:
