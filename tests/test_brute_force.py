@@ -242,3 +242,14 @@ def test_xref_component_summary_matches_union_find(spark, data_root, folder):
         for r in xrefs.xref_component_summary_job(spark, root).collect()
     }
     assert got == want
+
+
+def test_xref_components_same_without_broadcast(spark, data_root, monkeypatch):
+    """Frontiers joined by shuffle instead of broadcast give the same components."""
+    from omniscore.operators import components
+
+    root = os.path.join(data_root, "odd")
+    broadcast = sorted(tuple(r) for r in xrefs.xref_components_job(spark, root).collect())
+    monkeypatch.setattr(components, "FRONTIER_BROADCAST_ROWS", 0)
+    shuffled = sorted(tuple(r) for r in xrefs.xref_components_job(spark, root).collect())
+    assert shuffled == broadcast
