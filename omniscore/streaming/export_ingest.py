@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from omniscore.plans.ingest import ingest_summary
-from omniscore.sinks import new_run_folder
+from omniscore.schema import CATALOG_SCHEMA
+from omniscore.sinks import new_run_folder, write_table
 from omniscore.sources import TableFolder
 from omniscore.sources.json_export import classify_lines, quarantine, to_catalog
-from omniscore.streaming.snapshots import run_to_end
+from omniscore.streaming.snapshots import read_batches, run_to_end
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -21,6 +25,9 @@ EXPORT_SCHEMA = T.StructType(
     ]
 )
 
+# Parsed documents as written: the line id, then the catalog columns.
+CATALOG_WITH_LINE = T.StructType([T.StructField("line_id", T.LongType()), *CATALOG_SCHEMA.fields])
+
 
 def export_stream(spark: SparkSession, export_path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None):
     reader = spark.readStream.schema(EXPORT_SCHEMA).format(fmt)
@@ -38,27 +45,36 @@ def start_export_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start two appending streams over the same landing folder: parsed documents into
-    ``catalog_out`` and unparseable lines into ``quarantine_out``.
+    """Start the stream: each micro-batch's lines are parsed once and split into parsed
+    documents under ``catalog_out`` and unparseable lines under ``quarantine_out``.
 
-    Both use Spark's file sink, whose commit log makes each file's rows appear exactly
-    once even when a batch is retried; each keeps its own progress under ``checkpoint``.
+    The parsed batch is kept on executor disk while both tables are written, each into
+    its batch's own attempt folder; ``read_batches`` reads one committed attempt per
+    batch, so a retried batch never duplicates a line. Progress is kept under
+    ``checkpoint``, so a restart neither skips nor repeats a file.
     """
-    def start(df: DataFrame, out: str, name: str):
-        w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/{name}")
-        return (w.trigger(availableNow=True) if available_now else w).start(out)
+    lines = classify_lines(export_stream(spark, export_path, max_files_per_trigger=max_files_per_trigger))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.persist(StorageLevel.DISK_ONLY)
+        attempt = uuid.uuid4().hex
+        try:
+            write_table(to_catalog(parsed), f"{catalog_out}/batch_id={batch_id}/attempt={attempt}")
+            write_table(quarantine(parsed), f"{quarantine_out}/batch_id={batch_id}/attempt={attempt}")
+        finally:
+            parsed.unpersist()
 
-    docs = to_catalog(classify_lines(export_stream(spark, export_path, max_files_per_trigger=max_files_per_trigger)))
-    bad = quarantine(classify_lines(export_stream(spark, export_path, max_files_per_trigger=max_files_per_trigger)))
-    return start(docs, catalog_out, "catalog"), start(bad, quarantine_out, "quarantine")
+    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def export_ingest_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest the export's files as a stream to the end; returns the parsed lines."""
     work = work_dir or new_run_folder(spark, "export_ingest_stream")
     t = TableFolder(spark, tables_dir)
-    for q in start_export_ingest(
-        spark, t.stream_path("catalog_export"), f"{work}/catalog", f"{work}/quarantine", f"{work}/checkpoint"
-    ):
-        run_to_end(q)
-    return ingest_summary(spark.read.parquet(f"{work}/catalog"))
+    run_to_end(
+        start_export_ingest(
+            spark, t.stream_path("catalog_export"), f"{work}/catalog", f"{work}/quarantine", f"{work}/checkpoint"
+        )
+    )
+    return ingest_summary(read_batches(spark, f"{work}/catalog", CATALOG_WITH_LINE))
