@@ -28,7 +28,7 @@ from omniscore.functions import (
 from omniscore.operators.bounds import Bounds
 from omniscore.operators.dedup import documents
 from omniscore.operators.flatten import METRIC_ARRAYS, flatten
-from omniscore.operators.lookup import denominator_lookup, lookup_denominator
+from omniscore.operators.lookup import BROADCAST_ROW_LIMIT, denominator_lookup, lookup_denominator
 from omniscore.plans import duck_sql as _q
 from omniscore.schema import COUNT_FIELDS, METRICS, STORED_SCORE_FIELDS
 from omniscore.sources import TableFolder, read_catalog, read_denominators
@@ -114,13 +114,17 @@ def impact_scores(
     Bounds always come from the whole catalog. ``database`` keeps one source database
     (exact match); the filter runs before the dedup so it reaches the file scan.
     ``first_n`` scores only the first documents in key order (``accession``,
-    ``database``, ``_id``, nulls last), as a top-k that never sorts the whole catalog.
+    ``database``, ``_id``, nulls last): the ids are picked as a top-k over the key
+    columns alone, and only those documents are read with their metric arrays, through
+    a semi-join whose small side holds at most ``first_n`` ids (broadcast up to the
+    lookup row limit).
     """
     bounds = bounds or Bounds.of(catalog)
     rows = catalog if database is None else catalog.where(F.col("database") == F.lit(database))
-    docs = metric_documents(rows, _scoring_fields())
     if first_n is not None:
-        docs = docs.orderBy(*key_order()).limit(first_n)
+        top = documents(rows, "accession", "database").orderBy(*key_order()).limit(first_n).select("_id")
+        rows = rows.join(F.broadcast(top) if first_n <= BROADCAST_ROW_LIMIT else top, "_id", "left_semi")
+    docs = metric_documents(rows, _scoring_fields())
     return score_flattened(docs, denominators, bounds)
 
 
