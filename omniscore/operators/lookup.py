@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Lookups up to this many rows (a key and a value each, some tens of MB) are broadcast;
+# larger ones are joined by shuffle.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str, values: list[str]) -> DataFrame:
