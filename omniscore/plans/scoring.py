@@ -149,8 +149,18 @@ def document_score_columns(denominator: Column, bounds: Bounds) -> list[Column]:
 def document_scores(catalog: DataFrame, denominators: DataFrame, bounds: Bounds | None = None) -> DataFrame:
     """One row of five scores per document, from the last element of each count array."""
     bounds = bounds or Bounds.of(catalog)
-    docs = with_denominators(metric_documents(catalog, ["omics_type", *COUNT_FIELDS]), denominators)
-    return docs.select("_id", "accession", "database", *document_score_columns(F.col("denominator"), bounds))
+    # Copies share every field, so the last count elements and the primary type are
+    # taken before the dedup, which then shuffles six strings instead of six arrays.
+    slim = catalog.select(
+        "_id",
+        "accession",
+        "database",
+        primary_type(F.col("additional.omics_type")).alias("primary_type"),
+        *[last_element(F.col(f"additional.{f}")).alias(f) for f in COUNT_FIELDS],
+    )
+    docs = lookup_denominator(documents(slim), denominator_lookup(denominators))
+    counts = [F.col(f) for f in COUNT_FIELDS]
+    return docs.select("_id", "accession", "database", *score_columns(*counts, F.col("denominator"), bounds))
 
 
 def impact_scores_from_paths(
