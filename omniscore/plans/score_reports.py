@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omniscore.functions import last_element, lenient_double
+from omniscore.functions import last_element, lenient_double, primary_type
 from omniscore.operators.bounds import Bounds
 from omniscore.operators.dedup import documents
+from omniscore.operators.lookup import denominator_lookup, lookup_denominator
 from omniscore.plans import duck_sql as _q
 from omniscore.plans.scoring import (
     DOCUMENT_SCORES_SQL as _DOC_SQL,
     IMPACT_SCORES_SQL,
     document_score_columns,
+    score_columns,
     document_scores,
     impact_scores,
     metric_documents,
@@ -102,11 +104,20 @@ def score_range_violations(catalog: DataFrame, denominators: DataFrame) -> DataF
 def stale_stored_scores(catalog: DataFrame, denominators: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Documents and metrics whose stored score differs from the freshly computed one."""
     bounds = Bounds.of(catalog)
-    fields = ["omics_type", *COUNT_FIELDS, *[METRIC_STORED_FIELD[m] for m in METRICS]]
-    docs = with_denominators(metric_documents(catalog, fields), denominators)
-    fresh = document_score_columns(F.col("denominator"), bounds)
-    stored = {m: lenient_double(last_element(f"additional.{METRIC_STORED_FIELD[m]}")) for m in METRICS}
-    long = _unpivot(docs, ["_id"], {m: [stored[m], fresh[i]] for i, m in enumerate(METRICS)}, ["stored", "fresh"])
+    # Copies share every field, so fresh and stored scores are computed before the dedup,
+    # which then shuffles ten numbers per document instead of its arrays.
+    stored = [lenient_double(last_element(f"additional.{METRIC_STORED_FIELD[m]}")).alias(f"stored_{m}") for m in METRICS]
+    slim = catalog.select(
+        "_id",
+        primary_type(F.col("additional.omics_type")).alias("primary_type"),
+        *[last_element(F.col(f"additional.{f}")).alias(f) for f in COUNT_FIELDS],
+        *stored,
+    )
+    fresh = score_columns(*[F.col(f) for f in COUNT_FIELDS], F.col("denominator"), bounds)
+    with_den = lookup_denominator(slim, denominator_lookup(denominators))
+    docs = documents(with_den.select("_id", *fresh, *[f"stored_{m}" for m in METRICS]))
+    cols = {m: [F.col(f"stored_{m}"), F.col(m)] for m in METRICS}
+    long = _unpivot(docs, ["_id"], cols, ["stored", "fresh"])
     st, fr = F.col("stored"), F.col("fresh")
     differs = F.abs(st - fr) > F.lit(rel_tol) * F.greatest(F.abs(st), F.abs(fr))
     both_nan = F.isnan(st) & F.isnan(fr)
