@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniscore.operators.bounds import Bounds
-from omniscore.plans import duck_sql as _q
 from omniscore.plans.scoring import _scoring_fields, metric_documents, score_flattened
 from omniscore.sinks import new_run_folder, write_table
 from omniscore.sources import TableFolder

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omniscore.functions import last_element, lenient_double, primary_type
+from omniscore.functions import capped_ratio, last_element, lenient_double, primary_type, strict_double
 from omniscore.operators.bounds import Bounds
 from omniscore.operators.dedup import documents
 from omniscore.operators.lookup import denominator_lookup, lookup_denominator
@@ -17,12 +17,9 @@ from omniscore.plans import duck_sql as _q
 from omniscore.plans.scoring import (
     DOCUMENT_SCORES_SQL as _DOC_SQL,
     IMPACT_SCORES_SQL,
-    document_score_columns,
-    score_columns,
     document_scores,
     impact_scores,
-    metric_documents,
-    with_denominators,
+    score_columns,
 )
 from omniscore.schema import COUNT_FIELDS, METRIC_COUNT_FIELD, METRIC_STORED_FIELD, METRICS, SCORE_FIELDS
 from omniscore.sinks import new_run_folder, write_table
@@ -70,13 +67,19 @@ def score_histograms(catalog: DataFrame, denominators: DataFrame) -> DataFrame:
 def omics_type_summary(catalog: DataFrame, denominators: DataFrame) -> DataFrame:
     """Per primary omics type: documents, denominator, documents with a search count and
     the mean connections score."""
-    bounds = Bounds.of(catalog)
-    docs = with_denominators(metric_documents(catalog, ["omics_type", *COUNT_FIELDS]), denominators)
+    # The connections score needs no bounds; copies share every field, so the dedup
+    # shuffles two strings per document.
+    slim = catalog.select(
+        "_id",
+        primary_type(F.col("additional.omics_type")).alias("primary_type"),
+        last_element("additional.search_count").alias("search"),
+    )
+    docs = lookup_denominator(documents(slim), denominator_lookup(denominators))
     scored = docs.select(
         "primary_type",
         "denominator",
-        last_element("additional.search_count").isNotNull().alias("has_search"),
-        document_score_columns(F.col("denominator"), bounds)[4],
+        F.col("search").isNotNull().alias("has_search"),
+        capped_ratio(strict_double("search"), F.col("denominator")).alias("connections"),
     )
     return scored.groupBy("primary_type").agg(
         F.count("*").alias("n_documents"),
