@@ -109,7 +109,9 @@ def stale_stored_scores(catalog: DataFrame, denominators: DataFrame, rel_tol: fl
     bounds = Bounds.of(catalog)
     # Copies share every field, so fresh and stored scores are computed before the dedup,
     # which then shuffles ten numbers per document instead of its arrays.
-    stored = [lenient_double(last_element(f"additional.{METRIC_STORED_FIELD[m]}")).alias(f"stored_{m}") for m in METRICS]
+    stored = [
+        lenient_double(last_element(f"additional.{METRIC_STORED_FIELD[m]}")).alias(f"stored_{m}") for m in METRICS
+    ]
     slim = catalog.select(
         "_id",
         primary_type(F.col("additional.omics_type")).alias("primary_type"),
