@@ -63,8 +63,9 @@ def connected_components(
     """
     root = work_dir or new_run_folder(items.sparkSession, "components")
     edges, _ = _materialize(edges.select("item", "key"), f"{root}/edges")
-    labels, _ = _materialize(items.select("item", F.col("item").alias("label")), f"{root}/labels-0")
-    first = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("label"), F.lit(True).alias("changed"))
+    # Round 0: every item is its own label, so a key's label is its smallest item.
+    labels = items.select("item", F.col("item").alias("label"))
+    first = edges.groupBy("key").agg(F.min("item").alias("label"), F.lit(True).alias("changed"))
     key_step, n_changed = _materialize(first, f"{root}/keys-0", "changed")
     keys = key_step.drop("changed")
     changed_keys = keys
