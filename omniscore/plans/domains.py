@@ -147,7 +147,11 @@ def domain_report(catalog: DataFrame, allowed: list[str] | None = None) -> DataF
         rows = rows.where(F.col("finalDomain").isin(allowed))
         values = sorted(allowed)
     else:
-        values = discover_values(rows, "finalDomain")
+        # Every non-null token of a document appears in its flattened rows, and copies
+        # cannot change a set, so the columns come from the tokens alone: one narrow
+        # scan, without the flattening or the dedup.
+        names = catalog.select(F.explode("additional.search_domains").alias("token"))
+        values = discover_values(names.select(domain_name("token").alias("finalDomain")), "finalDomain")
     return pivot_sum(rows, REPORT_KEYS, "finalDomain", "domainCount", values)
 
 

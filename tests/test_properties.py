@@ -102,3 +102,17 @@ def test_pivot_paths_agree(spark, sf01, monkeypatch):
     long = pivot_sum(rows, REPORT_KEYS, "finalDomain", "domainCount", values)
     assert short.columns == long.columns
     assert sorted(map(repr, short.collect())) == sorted(map(repr, long.collect()))
+
+
+def test_report_columns_equal_flattened_domains(spark, data_root):
+    """The report's columns, found from the tokens alone, are the domains of its rows."""
+    from omniscore.operators.pivot import discover_values
+    from omniscore.plans.domains import REPORT_KEYS, domain_report, report_rows
+    from omniscore.sources import TableFolder
+
+    for folder in ["sf0.01", "odd"]:
+        catalog = TableFolder(spark, os.path.join(data_root, folder)).catalog()
+        want = discover_values(report_rows(catalog), "finalDomain")
+        got = [c for c in domain_report(catalog).columns if c not in REPORT_KEYS]
+        renamed = [f"domain_{v}" if v in REPORT_KEYS else v for v in want]
+        assert got == renamed
