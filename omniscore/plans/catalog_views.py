@@ -11,7 +11,7 @@ from omniscore.functions import clean_count, download_scale, last_element, lenie
 from omniscore.functions.scores import capped_ratio
 from omniscore.operators.bounds import Bounds, bound_aggregates, metric_bounds
 from omniscore.operators.dedup import documents
-from omniscore.operators.flatten import ANNOTATION_COUNT_ARRAYS, METRIC_ARRAYS, REPORT_ARRAYS, flatten, row_multiplicity
+from omniscore.operators.flatten import ANNOTATION_COUNT_ARRAYS, METRIC_ARRAYS, flatten, row_multiplicity
 from omniscore.plans import duck_sql as _q
 from omniscore.plans.scoring import key_order, metric_documents, with_denominators
 from omniscore.schema import STORED_SCORE_FIELDS
@@ -42,12 +42,12 @@ def flatten_annotations(catalog: DataFrame) -> DataFrame:
 def flatten_row_counts(catalog: DataFrame) -> DataFrame:
     """Rows each document yields in the metric flattening and in the report flattening.
 
-    Computed from array sizes, without exploding anything.
+    Computed from array sizes, without exploding anything. Copies share every field, so
+    the sizes are taken before the dedup, which then shuffles two numbers per document.
     """
-    docs = metric_documents(catalog, [src for src, _ in REPORT_ARRAYS])
     metric = row_multiplicity(METRIC_FIELDS)
     extra = row_multiplicity(["search_domains", "tissue", "disease", "species", "omics_type"])
-    return docs.select(*KEYS, metric.alias("metric_rows"), (metric * extra).alias("report_rows"))
+    return documents(catalog.select(*KEYS, metric.alias("metric_rows"), (metric * extra).alias("report_rows")))
 
 
 def database_filter(catalog: DataFrame, database: str = "GenoShelf") -> DataFrame:
