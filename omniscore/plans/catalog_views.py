@@ -78,12 +78,20 @@ def catalog_first(catalog: DataFrame, n: int = 500) -> DataFrame:
 
 
 def stored_scores(catalog: DataFrame) -> DataFrame:
-    """The five stored score fields of each document, last element as a number."""
-    docs = metric_documents(catalog, STORED_SCORE_FIELDS)
+    """The five stored score fields of each document, last element as a number.
+
+    Copies share every field, so the numbers are decoded before the dedup, which then
+    shuffles five doubles per document instead of five arrays.
+    """
     names = ["citation", "reanalysis", "view", "download", "connections"]
-    return docs.select(
-        *KEYS,
-        *[lenient_double(last_element(F.col(f"additional.{f}"))).alias(n) for f, n in zip(STORED_SCORE_FIELDS, names)],
+    return documents(
+        catalog.select(
+            *KEYS,
+            *[
+                lenient_double(last_element(F.col(f"additional.{f}"))).alias(n)
+                for f, n in zip(STORED_SCORE_FIELDS, names)
+            ],
+        )
     )
 
 
