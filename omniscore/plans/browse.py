@@ -39,7 +39,9 @@ def _value_counts(docs: DataFrame, parent: str, fields: list[str], kind_col: str
 
 def annotation_facets(catalog: DataFrame) -> DataFrame:
     """Documents carrying each exact value of omics type, species, tissue and disease."""
-    docs = documents(catalog, *[f"additional.{f}" for f in FACET_FIELDS])
+    # Copies share every field, so repeated values are dropped before the dedup shuffle.
+    distinct = F.struct(*[F.array_distinct(F.col(f"additional.{f}")).alias(f) for f in FACET_FIELDS])
+    docs = documents(catalog.select("_id", distinct.alias("additional")))
     return _value_counts(docs, "additional", FACET_FIELDS, "field", "value")
 
 
