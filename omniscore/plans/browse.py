@@ -47,7 +47,9 @@ def annotation_facets(catalog: DataFrame) -> DataFrame:
 
 def xref_usage(catalog: DataFrame) -> DataFrame:
     """Documents referencing each exact Ensembl or UniProt id."""
-    return _value_counts(documents(catalog, "crossReferences"), "crossReferences", XREF_KINDS, "kind", "xref_id")
+    distinct = F.struct(*[F.array_distinct(F.col(f"crossReferences.{k}")).alias(k) for k in XREF_KINDS])
+    docs = documents(catalog.select("_id", distinct.alias("crossReferences")))
+    return _value_counts(docs, "crossReferences", XREF_KINDS, "kind", "xref_id")
 
 
 def views(first_of: str = "additional.view_count"):
