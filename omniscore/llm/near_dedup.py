@@ -10,9 +10,9 @@ time by which the signature is full; most shingles then have no point at all.
 
 Signatures are cut into bands; documents that share a band are candidates, and candidates
 are compared by their true shingle counts. A bucket of many documents is not expanded into
-pairs: its members are first compared with one of them, the links found so far are joined
+pairs: its members are first compared with a few of them, the links found so far are joined
 into components, and only members of different components are compared further. Once those
-pairs are few, or a round joins nothing, all of them are compared. So every pair of
+pairs are few, or a round connects less than half of them, all of them are compared. So every pair of
 different texts in a bucket is either compared or already connected by verified links.
 """
 
@@ -35,6 +35,7 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_PLACES = 4
 PLACES = BANDS * BAND_PLACES
+CHOSEN = 3  # members of a bucket that its others are compared with in one round
 
 _U = np.uint64
 SHINGLE_SET = ["n_shingles", "set_hash_1", "set_hash_2"]
@@ -165,22 +166,33 @@ def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").mapInArrow(_similar(least), "b long, a long").select("a", "b")
 
 
-def _candidates(members: DataFrame, labels: DataFrame, number: int, all_pairs: bool) -> DataFrame:
+def _candidates(members: DataFrame, labels: DataFrame, least: float, number: int, all_pairs: bool) -> DataFrame:
     """Pairs of one bucket that no links connect yet: each bucket's unconnected members with
-    its chosen member, or with all others."""
+    its chosen members, or with all others. The first choice is the member that meets most
+    documents in its buckets, as the original of many altered copies does.
+
+    Texts of similarity ``least`` have shingle numbers whose ratio is at least that, so other
+    pairs are left out.
+    """
     labelled = members.join(labels, "doc_id")
-    order = F.xxhash64("doc_id", F.lit(number))
-    chosen = labelled.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), F.col("doc_id").alias("chosen"), F.col("component").alias("chosen_component"))).alias("c")
-    )
-    apart = labelled.join(chosen.select("bucket", "c.chosen", "c.chosen_component"), "bucket").where(
-        F.col("component") != F.col("chosen_component")
-    )
+    other = F.struct(F.col("doc_id").alias("other_id"), F.col("n_shingles").alias("other_n"), F.col("component").alias("other_component"))
+    order = [F.xxhash64("doc_id", F.lit(number * CHOSEN + k)) for k in range(CHOSEN)]
+    if number == 0:
+        order[0] = -F.col("met")
+    picks = [F.min(F.struct(o.alias("order"), other.alias("other")))["other"] for o in order]
+    chosen = labelled.groupBy("bucket").agg(F.array(*picks).alias("picks"))
+    apart = F.col("component") != F.col("other_component")
     if all_pairs:
-        others = labelled.select("bucket", F.col("doc_id").alias("chosen"), F.col("component").alias("other"))
-        apart = apart.select("bucket", "doc_id", "component").join(others, "bucket")
-        apart = apart.where(F.col("component") != F.col("other"))
-    return apart.select(F.least("doc_id", "chosen").alias("a"), F.greatest("doc_id", "chosen").alias("b")).distinct()
+        # Of two unconnected members, one at least is not connected with the first choice.
+        first = chosen.select("bucket", F.col("picks")[0]["other_component"].alias("other_component"))
+        rest = labelled.join(first, "bucket").where(apart).drop("other_component")
+        pairs = rest.join(labelled.select("bucket", other.alias("other")).select("bucket", "other.*"), "bucket")
+    else:
+        pairs = labelled.join(chosen, "bucket").select("*", F.explode("picks").alias("other")).select("*", "other.*")
+    fits = F.least("n_shingles", "other_n") >= least * F.greatest("n_shingles", "other_n")
+    return pairs.where(apart & fits).select(
+        F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b")
+    ).distinct()
 
 
 def _unconnected(members: DataFrame, labels: DataFrame) -> int:
@@ -206,10 +218,12 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         ),
         "near-classes",
     )
-    buckets = classes.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = written(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "near-buckets")
-    members = written(buckets.join(shared, "bucket").distinct(), "near-members")
-    items = written(members.select("doc_id").distinct(), "near-items")
+    buckets = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = written(buckets.groupBy("bucket").count().where("count > 1"), "near-buckets")
+    together = written(buckets.join(shared, "bucket"), "near-together")
+    items = written(together.groupBy("doc_id").agg(F.sum("count").alias("met")), "near-items")
+    members = written(together.drop("count").join(items, "doc_id"), "near-members")
+    items = items.select("doc_id")
     texts = written(
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
         .join(items, "doc_id").dropDuplicates(["doc_id"]),
@@ -220,14 +234,14 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     links, number, waiting, all_pairs = None, 0, _unconnected(members, labels), False
     while waiting and not all_pairs:
         all_pairs = waiting <= few
-        pairs = written(_candidates(members, labels, number, all_pairs), "near-pairs")
+        pairs = written(_candidates(members, labels, least, number, all_pairs), "near-pairs")
         found = written(_links(pairs, texts, least), "near-links")
         links = found if links is None else links.union(found)
         ends = links.select(F.col("a").alias("item"), F.col("a").alias("key")).union(links.select("b", "a"))
         labels = connected_components(items.withColumnRenamed("doc_id", "item"), ends.distinct())
         labels = labels.withColumnRenamed("item", "doc_id")
-        before, waiting = waiting, _unconnected(members, labels)
-        few = few if waiting < before else waiting  # a round that joins nothing is the last of its kind
+        before, waiting = waiting, 0 if all_pairs else _unconnected(members, labels)
+        few = few if waiting < before / 2 else waiting
         number += 1
     groups = classes.drop("bands").withColumnRenamed("doc_id", "class_id")
     moved = labels.where("component <> doc_id").withColumnRenamed("doc_id", "class_id")
