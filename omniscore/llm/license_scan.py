@@ -4,11 +4,16 @@ Text is lower-cased and reduced to words. Two passages are compared by the Dice
 of their sets of word pairs: twice the common pairs over the sum of both. A coefficient of at
 least t bounds how far the sets' sizes can differ, so most templates are ruled out by size.
 All of it is column expressions over a fixed list of templates; there is no join.
+
+A passage so like a template has more than half of its word pairs. So a few words that
+together touch nearly half of them must occur in the document; others are not cut up at all.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,26 +65,48 @@ def template_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words[:-1], words[1:], strict=True)})
 
 
+# Words too frequent to tell a notice from other text.
+FREQUENT = set("a an and any are as at by can for in is it may not of on or that the this to use with you".split())
+
+
+def telling_words(pairs: list[str], least: float) -> set[str]:
+    """Words of which a passage must have one to reach ``least`` against these word pairs."""
+    spare = len(pairs) - math.ceil(len(pairs) * least / (2 - least))  # pairs it can lack
+    left, chosen = [p.split() for p in pairs], set()
+    while len(pairs) - len(left) <= spare:
+        touched = Counter(w for p in left for w in set(p))
+        word = min(touched, key=lambda w: (w in FREQUENT or len(w) < 3, -touched[w], w))
+        chosen.add(word)
+        left = [p for p in left if word not in p]
+    return chosen
+
+
+def _words(text: Column) -> Column:
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
 def _word_pairs(words: Column) -> Column:
-    following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    """Distinct pairs of neighbours. The last word, which has none, is paired with nothing."""
+    pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.array_compact(F.array_distinct(pairs))
 
 
 def license_notices(docs: DataFrame, least: float = LEAST_DICE) -> DataFrame:
-    """Each licence notice found: ``doc_id``, ``license``, ``dice`` and the ``passage``.
+    """Each licence named in a document: ``doc_id``, ``license``, ``dice`` and the ``passage``.
 
     Lines and paragraphs of several lines are compared; a passage goes to the template most
-    like it, the earlier of equal ones. The same passage counts once in a document. Null and
-    empty texts have no notices.
+    like it, the earlier of equal ones. Of a document's passages for one licence the most like
+    is returned. Null and empty texts have no notices.
     """
     templates = [(name, template_pairs(text)) for name, text in TEMPLATES]
-    smallest = min(len(pairs) for _, pairs in templates) * least / (2 - least)
     blocks = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda x: F.contains(x, F.lit("\n")))
-    passages = docs.select("doc_id", F.explode(F.array_union(F.split("text", "\n"), blocks)).alias("passage"))
-    words = F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " "))
-    worded = passages.withColumn("words", F.split(words, " ")).where(F.size("words") > smallest)
-    paired = worded.select("doc_id", "passage", _word_pairs(F.col("words")).alias("pairs"))
+    telling = set().union(*(telling_words(pairs, least) for _, pairs in templates))
+    any_telling = rf"(?<![a-z0-9])(?:{'|'.join(sorted(telling))})(?![a-z0-9])"
+    likely = docs.where(F.lower("text").rlike(any_telling))
+    passages = F.array_union(F.split("text", "\n"), blocks)
+    # Exploded with their word pairs, so that these are made once and not for each template.
+    cut = F.transform(passages, lambda x: F.struct(x.alias("passage"), _word_pairs(_words(x)).alias("pairs")))
+    paired = likely.select("doc_id", F.explode(cut).alias("cut")).select("doc_id", "cut.passage", "cut.pairs")
     n = F.size("pairs")
     found = []
     for k, (name, pairs) in enumerate(templates):
@@ -88,7 +115,9 @@ def license_notices(docs: DataFrame, least: float = LEAST_DICE) -> DataFrame:
         dice = F.when(n.between(low, high), 2.0 * common / (n + len(pairs))).otherwise(0.0)
         found.append(F.struct(dice.alias("dice"), F.lit(-k).alias("place"), F.lit(name).alias("license")))
     scored = paired.select("doc_id", "passage", F.array_max(F.array(*found)).alias("best"))
-    return scored.where(F.col("best.dice") >= least).select("doc_id", "best.license", "best.dice", "passage")
+    found = scored.where(F.col("best.dice") >= least).select("doc_id", "best.license", "best.dice", "passage")
+    first = F.max(F.struct("dice", "passage")).alias("best")
+    return found.groupBy("doc_id", "license").agg(first).select("doc_id", "license", "best.*")
 
 
 def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
