@@ -74,21 +74,21 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes around each anchor, and how many of the bytes before it there are."""
+    names = ["doc_id", "anchor", "first", "before", "bytes", "digest"]
+    rows: list[tuple] = []
     for batch in batches:
         for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["found"], strict=True):
             data = text.encode()
-            places = [f["place"] for f in found]
-            cuts = [data[max(p - BEFORE, 0) : p + LENGTH] for p in places]
-            yield pd.DataFrame(
-                {
-                    "doc_id": doc_id,
-                    "anchor": [f["anchor"] for f in found],
-                    "first": [max(p - BEFORE, 0) for p in places],
-                    "before": [min(p, BEFORE) for p in places],
-                    "bytes": cuts,
-                    "digest": [hashlib.blake2b(c, digest_size=16).digest() for c in cuts],
-                }
-            )
+            for at in found:
+                place = at["place"]
+                first = max(place - BEFORE, 0)
+                cut = data[first : place + LENGTH]
+                digest = hashlib.blake2b(cut, digest_size=16).digest()
+                rows.append((doc_id, at["anchor"], first, place - first, cut, digest))
+            if len(rows) >= CUTS_PER_TASK:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+    yield pd.DataFrame(rows, columns=names)
 
 
 def repeated_windows(cuts: list[bytes], before: np.ndarray, anchors: np.ndarray) -> np.ndarray:
