@@ -18,5 +18,5 @@ def written(df: DataFrame, job: str) -> DataFrame:
     only its own tasks, and nothing above this point runs twice.
     """
     path = new_run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
