@@ -2,6 +2,7 @@
 
 from omniscore.functions.counts import (
     clean_count,
+    decimal_number,
     is_clean_count,
     last_element,
     lenient_double,
@@ -19,6 +20,7 @@ from omniscore.functions.tokens import domain_count, domain_name
 __all__ = [
     "capped_ratio",
     "clean_count",
+    "decimal_number",
     "domain_count",
     "domain_name",
     "download_scale",

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # (``\z`` so that a trailing newline does not pass).
 CLEAN_INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
+# A decimal number, with an exponent or not; spaces around it do no harm.
+DECIMAL_PATTERN = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,6 +51,16 @@ def lenient_double(c: Column | str) -> Column:
     return _col(c).try_cast("double")
 
 
+def decimal_number(c: Column | str) -> Column:
+    """Text written as a decimal number as a double, else null.
+
+    Unlike a cast this refuses ``NaN``, ``Infinity`` and type suffixes (``12d``), so one odd
+    value cannot spoil a total.
+    """
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+
+
 def last_element(a: Column | str) -> Column:
     """Last element of an array; null for a null or empty array."""
     return F.try_element_at(_col(a), F.lit(-1))

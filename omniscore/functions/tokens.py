@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from omniscore.functions.counts import decimal_number
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,11 +24,11 @@ def count_text(token: Column | str) -> Column:
 
 
 def domain_count(token: Column | str) -> Column:
-    """Link count of a token as a double; null when absent or not a number.
+    """Link count of a token as a double; null when absent or not a decimal number.
 
     Parts after a second ``~`` are ignored. Text is neither trimmed nor case-folded.
     """
-    return count_text(token).try_cast("double")
+    return decimal_number(count_text(token))
 
 
 def count_tail(token: Column | str) -> Column:

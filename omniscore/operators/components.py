@@ -21,13 +21,13 @@ of the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from omniscore.sinks.snapshot import new_run_folder
 
-MAX_ROUNDS = 200
-
 # A frontier of changed items or keys up to this many rows (two ids each, some 20 MB)
 # is broadcast to the edge scan; a larger one is joined by shuffle.
 FRONTIER_BROADCAST_ROWS = 200_000
@@ -52,14 +52,13 @@ def _frontier(df: DataFrame, rows: int) -> DataFrame:
 
 
 def connected_components(
-    items: DataFrame, edges: DataFrame, work_dir: str | None = None, max_rounds: int = MAX_ROUNDS
+    items: DataFrame, edges: DataFrame, work_dir: str | None = None
 ) -> DataFrame:
     """Label each item with the smallest item id of its component.
 
     ``items``: one row per item, column ``item``. ``edges``: distinct ``(item, key)``
     pairs. Returns ``item, component``. ``work_dir`` holds the per-round tables (a new
-    folder under the checkpoint folder by default). Raises if the labels have not
-    settled after ``max_rounds`` rounds.
+    folder under the checkpoint folder by default). Every round lowers a label or is the last.
     """
     root = work_dir or new_run_folder(items.sparkSession, "components")
     edges, _ = _materialize(edges.select("item", "key"), f"{root}/edges")
@@ -69,7 +68,7 @@ def connected_components(
     key_step, n_changed = _materialize(first, f"{root}/keys-0", "changed")
     keys = key_step.drop("changed")
     changed_keys = keys
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         frontier = _frontier(changed_keys, n_changed)
         offered = edges.join(frontier, "key").groupBy("item").agg(F.min("label").alias("offer"))
         spread = labels.join(offered, "item", "left").select(
@@ -96,4 +95,3 @@ def connected_components(
         key_step, n_changed = _materialize(key_step, f"{root}/keys-{i}", "changed")
         keys = key_step.drop("changed")
         changed_keys = key_step.where("changed").drop("changed")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

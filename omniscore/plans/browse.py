@@ -22,7 +22,7 @@ XREF_KINDS = ["ensembl", "uniprot"]
 
 # Relative accuracy of the approximate statistics (see each function).
 QUANTILE_ACCURACY = 1000
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.005
 
 
 def _value_counts(docs: DataFrame, parent: str, fields: list[str], kind_col: str, value_col: str) -> DataFrame:

@@ -6,21 +6,19 @@ text up to any second ``~`` as a number; text is not trimmed or case-folded.
 
 Totals are aggregated per document first and then per database, both combined
 map-side, so a database or domain holding a large share of the tokens never meets one
-task whole. The report flattens all fifteen annotation and metric arrays and pivots the
-link counts into one column per domain.
+task whole. The report flattens the annotation and metric arrays and totals the link
+counts of each group of their values by domain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from omniscore.functions import domain_count, domain_name
-from omniscore.functions.tokens import count_text
 from omniscore.operators.dedup import documents
 from omniscore.operators.flatten import ANNOTATION_ARRAYS, REPORT_ARRAYS, flatten
-from omniscore.operators.pivot import discover_values, pivot_sum
 from omniscore.plans import duck_sql as _q
 from omniscore.plans.scoring import metric_documents
 from omniscore.schema import ALLOWED_DOMAINS
@@ -103,7 +101,7 @@ def domain_token_errors(catalog: DataFrame) -> DataFrame:
     kinds = F.array_compact(
         F.array(
             F.when(~has_sep, F.lit("no_separator")),
-            F.when(has_sep & count_text("token").try_cast("double").isNull(), F.lit("bad_count")),
+            F.when(has_sep & domain_count("token").isNull(), F.lit("bad_count")),
             F.when(F.size(F.split("token", "~")) > 2, F.lit("extra_part")),
         )
     )
@@ -135,34 +133,56 @@ def report_rows(catalog: DataFrame) -> DataFrame:
     ).drop("flatDomain")
 
 
-def domain_report(catalog: DataFrame, allowed: list[str] | None = None) -> DataFrame:
-    """One row per group of the 16 key values, one column of summed link counts per domain.
+def domain_report(catalog: DataFrame) -> DataFrame:
+    """Summed link counts per group of the 16 key values and domain.
 
-    With ``allowed`` only tokens of those domains are kept (rows without a domain drop
-    out) and the columns are exactly those domains; without it the columns are the
-    domains found.
+    Returns the keys, ``domain`` and ``total``. A group without any domain has one row, with
+    both null.
     """
-    rows = report_rows(catalog)
-    if allowed is not None:
-        rows = rows.where(F.col("finalDomain").isin(allowed))
-        values = sorted(allowed)
-    else:
-        # Every non-null token of a document appears in its flattened rows, and copies
-        # cannot change a set, so the columns come from the tokens alone: one narrow
-        # scan, without the flattening or the dedup.
-        names = catalog.select(F.explode("additional.search_domains").alias("token"))
-        values = discover_values(names.select(domain_name("token").alias("finalDomain")), "finalDomain")
-    return pivot_sum(rows, REPORT_KEYS, "finalDomain", "domainCount", values)
+    totals = report_rows(catalog).groupBy(*REPORT_KEYS, F.col("finalDomain").alias("domain"))
+    totals = totals.agg(F.sum("domainCount").alias("total"))
+    named = F.count("domain").over(Window.partitionBy(*REPORT_KEYS))
+    totals = totals.withColumn("__named", named)
+    return totals.where(F.col("domain").isNotNull() | (F.col("__named") == 0)).drop("__named")
+
+
+def domain_column(name: str) -> str:
+    """A domain's column in the wide report; one named like a key column gets a prefix."""
+    return f"domain_{name}" if name in REPORT_KEYS else name
+
+
+def wide_domain_report(catalog: DataFrame, allowed: list[str] = ALLOWED_DOMAINS) -> DataFrame:
+    """One row per group of the 16 key values that has an allowed domain, and one column of
+    summed link counts per allowed domain.
+
+    A document's tokens are summed by domain before its other arrays are flattened, so they
+    add columns and not rows.
+    """
+    names = sorted(allowed)
+    docs = metric_documents(catalog, [src for src, _ in REPORT_ARRAYS])
+    found = F.col("additional.search_domains")
+    docs = docs.where(F.exists(found, lambda t: F.coalesce(domain_name(t).isin(names), F.lit(False))))
+
+    def total(name: str) -> Column:
+        counts = F.transform(F.filter(found, lambda t: domain_name(t) == name), domain_count)
+        add = lambda s, x: F.coalesce(s + x, s, x)
+        return F.aggregate(counts, F.lit(None).cast("double"), add)
+
+    sums = [f"__total_{k}" for k in range(len(names))]
+    docs = docs.withColumns({c: total(n) for c, n in zip(sums, names)})
+    others = [a for a in REPORT_ARRAYS if a[0] != "search_domains"]
+    rows = flatten(docs, others, keep=["accession", "database", *sums])
+    return rows.groupBy(*REPORT_KEYS).agg(*[F.sum(c).alias(domain_column(n)) for c, n in zip(sums, names)])
 
 
 def domain_report_export(
-    catalog: DataFrame, out_path: str, allowed: list[str] | None = ALLOWED_DOMAINS, single_file: bool = False
+    catalog: DataFrame, out_path: str, allowed: list[str] = ALLOWED_DOMAINS, single_file: bool = False
 ) -> tuple[str, int]:
     """Write the allow-listed report with a header and return its path and row count.
 
     The rows are counted while they are written, not by a second run of the plan.
     """
-    report = domain_report(catalog, allowed)
+    report = wide_domain_report(catalog, allowed)
     obs = Observation("report")
     write_report(report.observe(obs, F.count(F.lit(1)).alias("rows")), out_path, single_file=single_file)
     return out_path, obs.get["rows"]
@@ -217,7 +237,7 @@ def approx_domain_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def domain_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Domain report over every domain found, one column per domain."""
+    """Domain report over every domain found, one row per group and domain."""
     return domain_report(TableFolder(spark, tables_dir).catalog())
 
 
@@ -226,7 +246,9 @@ def domain_report_export_job(spark: SparkSession, tables_dir: str, out_path: str
     t = TableFolder(spark, tables_dir)
     out = out_path or new_run_folder(spark, "domain_report_export")
     domain_report_export(t.catalog(), out)
-    return spark.read.option("header", "true").csv(out)
+    keys = ", ".join(f"`{k}` string" for k in REPORT_KEYS)
+    totals = ", ".join(f"`{domain_column(d)}` double" for d in sorted(ALLOWED_DOMAINS))
+    return spark.read.schema(f"{keys}, {totals}").option("header", "true").csv(out)
 
 
 def report_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,14 +260,14 @@ def report_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _TOK = (
     f"{_q.DOCS}, tok AS (SELECT _id, database, t AS token, split_part(t, '~', 1) AS domain, "
-    "TRY_CAST(CASE WHEN contains(t, '~') THEN split_part(t, '~', 2) END AS DOUBLE) AS cnt "
+    "nullif(TRY_CAST(CASE WHEN contains(t, '~') THEN split_part(t, '~', 2) END AS DOUBLE), 'NaN'::DOUBLE) AS cnt "
     "FROM (SELECT _id, database, unnest(additional.search_domains) AS t FROM docs) WHERE t IS NOT NULL)"
 )
 _DT_F, _DT_L = _q.flatten_ctes("docs", ANNOTATION_ARRAYS)
 DOMAIN_TOKENS_SQL = (
     f"WITH {_q.DOCS}, {_DT_F} SELECT _id, accession, database, flatTissue, flatDisease, flatSpecies, flatOmicsType, "
     "split_part(flatDomain, '~', 1), "
-    "TRY_CAST(CASE WHEN contains(flatDomain, '~') THEN split_part(flatDomain, '~', 2) END AS DOUBLE) "
+    "nullif(TRY_CAST(CASE WHEN contains(flatDomain, '~') THEN split_part(flatDomain, '~', 2) END AS DOUBLE), 'NaN'::DOUBLE) "
     f"FROM {_DT_L}"
 )
 DOMAIN_LINK_COUNTS_SQL = f"WITH {_TOK} SELECT _id, domain, sum(cnt), count(*) FROM tok GROUP BY _id, domain"

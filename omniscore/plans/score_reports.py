@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omniscore.functions import capped_ratio, last_element, lenient_double, primary_type, strict_double
+from omniscore.functions import capped_ratio, decimal_number, last_element, lenient_double, primary_type, strict_double
 from omniscore.operators.bounds import Bounds
 from omniscore.operators.dedup import documents
 from omniscore.operators.lookup import denominator_lookup, lookup_denominator
@@ -140,7 +140,7 @@ def metric_store_pairs(catalog: DataFrame) -> DataFrame:
     parsed, cols = [], {}
     for m, sf in zip(METRICS, SCORE_FIELDS):
         name = sf.removesuffix("Count")
-        text = lenient_double(F.get(F.col(f"additional.{METRIC_COUNT_FIELD[m]}"), 0))
+        text = decimal_number(F.get(F.col(f"additional.{METRIC_COUNT_FIELD[m]}"), 0))
         num = F.col(f"scores.{sf}")
         parsed += [text.alias(f"t_{name}"), F.when(~F.isnan(num), num).alias(f"n_{name}")]
         cols[name] = [F.col(f"t_{name}"), F.col(f"n_{name}")]
@@ -237,7 +237,9 @@ def document_scores_job(spark: SparkSession, tables_dir: str, out_path: str | No
     t = TableFolder(spark, tables_dir)
     out = out_path or new_run_folder(spark, "document_scores")
     write_document_scores(t.catalog(), t.denominators(), out, [t.path("catalog"), t.path("omics_denominators")])
-    return spark.read.parquet(out).select("_id", "accession", "database", *METRICS)
+    # The database is a folder name; without its type, a name like 007 would be read as a number.
+    schema = document_scores(t.catalog(), t.denominators()).schema
+    return spark.read.schema(schema).parquet(out).select("_id", "accession", "database", *METRICS)
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------------------
@@ -269,7 +271,7 @@ SCORE_RANGE_VIOLATIONS_SQL = (
     + ") SELECT metric, count(*), count(*) FILTER (WHERE s IS NULL), count(*) FILTER (WHERE isnan(s)), "
     "count(*) FILTER (WHERE NOT isnan(s) AND s < 0), count(*) FILTER (WHERE NOT isnan(s) AND s > 1) FROM l GROUP BY metric"
 )
-_TEXT = {m: f"TRY_CAST(additional.{METRIC_COUNT_FIELD[m]}[1] AS DOUBLE)" for m in METRICS}
+_TEXT = {m: f"nullif(TRY_CAST(additional.{METRIC_COUNT_FIELD[m]}[1] AS DOUBLE), 'NaN'::DOUBLE)" for m in METRICS}
 METRIC_STORE_MISMATCH_SQL = f"WITH {_q.DOCS}, l AS (" + " UNION ALL ".join(
     f"SELECT _id, '{sf.removesuffix('Count')}' AS metric, {_TEXT[m]} AS t, "
     f"CASE WHEN NOT isnan(scores.{sf}) THEN scores.{sf} END AS n FROM docs"

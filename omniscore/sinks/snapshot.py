@@ -55,6 +55,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _holds_only_attempts(spark: SparkSession, path: str) -> bool:
+    """True for a folder with nothing but the uncommitted files of a stopped run."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and all(f.getPath().getName() == "_temporary" for f in files.listStatus(p))
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write finished (``_SUCCESS`` marker)."""
     return _exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -72,8 +79,10 @@ def write_table(
     * A target that equals, contains or sits inside an input path is refused.
     * A target that already holds a committed table (``_SUCCESS``) is left as it is:
       the jobs are deterministic, so rerunning a finished write yields the same table.
-    * Otherwise the write fails if anything is at the target, so a half-written folder
-      from a stopped run is never mixed with a new attempt; rerun into a new path.
+    * A target that holds only the ``_temporary`` folder of a stopped run is written to; Spark
+      clears that folder when the new run commits.
+    * Otherwise the write fails if anything is at the target, so files of a half-finished
+      commit are never mixed with a new attempt; rerun into a new path.
 
     Spark's commit protocol makes the table visible only when every task succeeded, and
     lost executors only cause their tasks to be retried.
@@ -83,7 +92,7 @@ def write_table(
     spark = df.sparkSession
     if is_committed(spark, path):
         return path
-    writer = df.write.format(fmt).mode("errorifexists")
+    writer = df.write.format(fmt).mode("append" if _holds_only_attempts(spark, path) else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -109,6 +118,7 @@ def write_report(
         raise ValueError(f"refusing to write {path!r}: it overlaps an input of the same job")
     writer = df.write.format(fmt).mode("errorifexists")
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        # Spaces around a value are part of it.
+        writer = writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.save(path)
     return path

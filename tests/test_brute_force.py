@@ -183,7 +183,7 @@ def test_domain_totals_stream_matches_python(spark, data_root, folder, scratch):
             c = None
             if len(parts) > 1:
                 try:
-                    c = float(parts[1])
+                    c = float(parts[1]) if parts[1].strip().lower() != "nan" else None
                 except ValueError:
                     c = None
             e = totals[parts[0]]

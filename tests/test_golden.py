@@ -108,38 +108,43 @@ def test_import_reads_tsv_by_name(spark, files):
     assert df.where(F.col("accession") == "REC3").first()["ajs_connectivity_score"] is None
 
 
-def test_domain_report_pivot(catalog):
-    report = domains.domain_report(catalog)
-    rows = report.collect()
-    assert len(rows) == 12
-    cols = set(report.columns)
-    assert {"ensembl", "go", "kegg.compound", "other", "uniprot"} <= cols
-    with_links = [r for r in rows if any(r[c] is not None for c in ["go", "kegg.compound", "other", "uniprot"])]
-    got = sorted((r["accession"], r["flatOmicsType"], r["flatSpecies"], r["go"], r["kegg.compound"], r["other"],
-                  r["uniprot"], r["ensembl"]) for r in with_links)
+def test_domain_report(catalog):
+    rows = domains.domain_report(catalog).collect()
+    links = [r for r in rows if r["total"] is not None]
+    got = sorted((r["accession"], r["flatOmicsType"], r["flatSpecies"] or "", r["domain"], r["total"]) for r in links)
     assert got == [
-        ("REC1", "Proteomics", "human", None, 2.0, None, 7.0, None),
-        ("REC1", "Proteomics", "mouse", None, 2.0, None, 7.0, None),
-        ("REC2", "Genomics", None, 1.0, None, 5.0, None, None),
-        ("REC2", "Proteomics", None, 1.0, None, 5.0, None, None),
+        ("REC1", "Proteomics", "human", "kegg.compound", 2.0),
+        ("REC1", "Proteomics", "human", "uniprot", 7.0),
+        ("REC1", "Proteomics", "mouse", "kegg.compound", 2.0),
+        ("REC1", "Proteomics", "mouse", "uniprot", 7.0),
+        ("REC2", "Genomics", "", "go", 1.0),
+        ("REC2", "Genomics", "", "other", 5.0),
+        ("REC2", "Proteomics", "", "go", 1.0),
+        ("REC2", "Proteomics", "", "other", 5.0),
     ]
+    groups = {tuple(r[k] for k in domains.REPORT_KEYS) for r in rows}
+    assert len(groups) == 12
+    unnamed = [tuple(r[k] for k in domains.REPORT_KEYS) for r in rows if r["domain"] is None]
+    assert len(unnamed) == len(set(unnamed)) > 0
 
 
 def test_domain_report_allow_list(catalog):
-    report = domains.domain_report(catalog, domains.ALLOWED_DOMAINS)
+    report = domains.wide_domain_report(catalog)
     assert report.count() == 4
     assert "other" not in report.columns
     assert len(report.columns) == len(domains.REPORT_KEYS) + 27
 
 
-def test_domain_named_like_a_key_gets_prefix(spark, scratch):
-    # A made-up record whose domain token is named like a key column.
-    p = os.path.join(scratch, "clash.jsonl")
+def test_domain_report_keeps_names_apart_and_can_be_written(spark, scratch):
+    # A made-up record: names that differ in case, one like a key column, and a count of NaN.
+    p = os.path.join(scratch, "names.jsonl")
+    found = '["accession~1","uniprot~2","UniProt~3","uniprot~NaN"]'
     with open(p, "w") as fh:
-        fh.write('{"_id":"c1","accession":"X","database":"d","additional":{"search_domains":["accession~1"]}}\n')
-    report = domains.domain_report(read_catalog(spark, p, "json"))
-    assert "domain_accession" in report.columns
-    assert report.first()["domain_accession"] == 1.0
+        fh.write('{"_id":"c1","accession":"X","database":"d","additional":{"search_domains":%s}}\n' % found)
+    out = os.path.join(scratch, "names-report")
+    domains.domain_report(read_catalog(spark, p, "json")).write.parquet(out)
+    got = {r["domain"]: r["total"] for r in spark.read.parquet(out).collect()}
+    assert got == {"accession": 1.0, "uniprot": 2.0, "UniProt": 3.0}
 
 
 def _one(spark, scratch, name, line):

@@ -68,7 +68,7 @@ def test_allow_listed_report_aggregates_once(spark, sf01):
     from omniscore.schema import ALLOWED_DOMAINS
 
     catalog = read_catalog(spark, os.path.join(sf01, "catalog.parquet"))
-    plan = _plan(domains.domain_report(catalog, ALLOWED_DOMAINS))
+    plan = _plan(domains.wide_domain_report(catalog, ALLOWED_DOMAINS))
     # One shuffle for the document dedup, one for the report's grouping.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "PivotFirst" not in plan

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -85,34 +87,20 @@ def test_import_changes_only_normalized_connections(spark, sf01):
     assert sorted(map(repr, twice)) == sorted(map(repr, after))
 
 
-def test_pivot_paths_agree(spark, sf01, monkeypatch):
-    """The single-aggregation pivot and Spark's two-phase pivot give the same report,
-    including domains named like key columns and rows without a domain."""
-    from omniscore.operators import pivot
-    from omniscore.operators.pivot import discover_values, pivot_sum
-    from omniscore.plans.domains import REPORT_KEYS, report_rows
-    from omniscore.sources import TableFolder
-
-    rows = report_rows(TableFolder(spark, sf01).catalog())
-    values = discover_values(rows, "finalDomain")
-    assert "accession" in values or "database" in values or len(values) > 1
-    monkeypatch.setattr(pivot, "CONDITIONAL_PIVOT_LIMIT", len(values))
-    short = pivot_sum(rows, REPORT_KEYS, "finalDomain", "domainCount", values)
-    monkeypatch.setattr(pivot, "CONDITIONAL_PIVOT_LIMIT", 0)
-    long = pivot_sum(rows, REPORT_KEYS, "finalDomain", "domainCount", values)
-    assert short.columns == long.columns
-    assert sorted(map(repr, short.collect())) == sorted(map(repr, long.collect()))
-
-
-def test_report_columns_equal_flattened_domains(spark, data_root):
-    """The report's columns, found from the tokens alone, are the domains of its rows."""
-    from omniscore.operators.pivot import discover_values
-    from omniscore.plans.domains import REPORT_KEYS, domain_report, report_rows
+def test_wide_report_equals_long_report(spark, sf01):
+    """The export's columns hold the totals of the report's rows."""
+    from omniscore.plans.domains import REPORT_KEYS, domain_column, domain_report, wide_domain_report
+    from omniscore.schema import ALLOWED_DOMAINS
     from omniscore.sources import TableFolder
 
-    for folder in ["sf0.01", "odd"]:
-        catalog = TableFolder(spark, os.path.join(data_root, folder)).catalog()
-        want = discover_values(report_rows(catalog), "finalDomain")
-        got = [c for c in domain_report(catalog).columns if c not in REPORT_KEYS]
-        renamed = [f"domain_{v}" if v in REPORT_KEYS else v for v in want]
-        assert got == renamed
+    catalog = TableFolder(spark, sf01).catalog()
+    want = {}
+    for r in domain_report(catalog).collect():
+        if r["domain"] in ALLOWED_DOMAINS:
+            want.setdefault(tuple(r[k] for k in REPORT_KEYS), {})[r["domain"]] = r["total"]
+    got = wide_domain_report(catalog).collect()
+    assert len(got) == len(want) > 0
+    for r in got:
+        own = want[tuple(r[k] for k in REPORT_KEYS)]
+        for domain in ALLOWED_DOMAINS:
+            assert r[domain_column(domain)] == pytest.approx(own.get(domain))

@@ -49,3 +49,16 @@ def test_paths_and_formats_entry_point(spark, sf01):
         spark, os.path.join(sf01, "catalog.parquet"), os.path.join(sf01, "omics_denominators.parquet")
     )
     assert df.columns == scoring.SCORE_COLUMNS
+
+
+def test_write_after_a_stopped_run(spark, scratch):
+    target = os.path.join(scratch, "stopped")
+    os.makedirs(os.path.join(target, "_temporary", "0"))
+    write_table(spark.range(3), target)
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_report_keeps_spaces(spark, scratch):
+    target = os.path.join(scratch, "spaced")
+    write_report(spark.createDataFrame([(" a ",)], "x string"), target)
+    assert spark.read.option("header", "true").csv(target).first()["x"] == " a "
