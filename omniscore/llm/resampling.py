@@ -21,6 +21,7 @@ from omniscore.llm.tables import read_table, written
 
 BUCKETS = 1 << 16
 SHARPNESS = 100.0
+PRIOR = 1000.0  # features of the raw corpus added to the target's, so that a small target is no worse off
 _U = np.uint64
 
 
@@ -53,9 +54,11 @@ def feature_ratio(docs: DataFrame, targets: DataFrame) -> np.ndarray:
     )
     marked = marked.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
     counts = marked.mapInArrow(count, "b long, n_all long, n_target long").groupBy("b").sum("n_all", "n_target").toPandas()
-    table = np.ones((2, BUCKETS))
-    table[:, counts["b"]] += counts[["sum(n_all)", "sum(n_target)"]].to_numpy().T
-    return np.log(table[1] / table[1].sum()) - np.log(table[0] / table[0].sum())
+    n_all, n_target = np.ones(BUCKETS), np.zeros(BUCKETS)
+    n_all[counts["b"]] = np.maximum(counts["sum(n_all)"], 1)
+    n_target[counts["b"]] = counts["sum(n_target)"]
+    usual = n_all / n_all.sum()
+    return np.log((n_target + PRIOR * usual) / (n_target.sum() + PRIOR) / usual)
 
 
 def importance(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
