@@ -9,11 +9,13 @@ width, so a shingle repeated w times costs log(w) processes, and each process st
 time by which the signature is full; most shingles then have no point at all.
 
 Signatures are cut into bands; documents that share a band are candidates, and candidates
-are compared by their true shingle counts. A bucket of many documents is not expanded into
+are compared by their true shingle counts, unless four bits of each place already tell that
+they are far apart. A bucket of many documents is not expanded into
 pairs: its members are first compared with a few of them, the links found so far are joined
 into components, and only members of different components are compared further. Once those
 pairs are few, or a round connects less than half of them, all of them are compared. So every pair of
-different texts in a bucket is either compared or already connected by verified links.
+different texts in a bucket is compared, told apart by its signatures or already connected by
+verified links.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniscore.llm.hashing import mix, shingle_hashes, text_slices, word_hashes
@@ -35,6 +38,13 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_PLACES = 4
 PLACES = BANDS * BAND_PLACES
+# Four bits of each place, in whole 64-bit numbers: how many places agree is counted without Python.
+SKETCH_BITS = 4
+SKETCH_PLACES = 64 // SKETCH_BITS
+# A pair at the least similarity agrees at fewer places than this many standard deviations
+# below the mean in about one of 100,000 cases.
+SKETCH_DEVIATIONS = 4.5
+BLOCK_SHINGLES = 100_000  # texts are compared in blocks of about this many shingles
 CHOSEN = 3  # members of a bucket that its others are compared with in one round
 
 _U = np.uint64
@@ -92,6 +102,14 @@ def _sorted_shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return shingles, own
 
 
+def _rows(table: np.ndarray) -> pa.Array:
+    """Each row of a table of unsigned numbers as a list of longs."""
+    n, width = table.shape
+    return pa.ListArray.from_arrays(
+        pa.array(np.arange(n + 1, dtype=np.int32) * width), pa.array(table.ravel().view(np.int64))
+    )
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, data, bounds in text_slices(batch.column("text")):
@@ -107,6 +125,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = mix(np.arange(1, BANDS + 1, dtype=_U))[None, :].repeat(n, axis=0)
             for j in range(BAND_PLACES):
                 bands = mix(bands ^ places[:, :, j])
+            bits = (mix(signed.view(_U)) & _U((1 << SKETCH_BITS) - 1)).reshape(n, -1, SKETCH_PLACES)
+            shifts = np.arange(SKETCH_PLACES, dtype=_U) * _U(SKETCH_BITS)
+            sketch = np.bitwise_or.reduce(bits << shifts, axis=2)
             sums = []
             for salt in (0x51ED27, 0xC0FFEE1):
                 running = np.concatenate([np.zeros(1, _U), np.cumsum(mix(shingles ^ _U(salt)), dtype=_U)])
@@ -116,54 +137,123 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("doc_id").slice(first, n),
                     pa.array(np.diff(own)),
                     *map(pa.array, sums),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64))
-                    ),
+                    _rows(bands),
+                    _rows(sketch),
                 ],
-                ["doc_id", *SHINGLE_SET, "bands"],
+                ["doc_id", *SHINGLE_SET, "bands", "sketch"],
             )
 
 
 def signature_table(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the number and two order-free hashes of its shingles, and its band hashes."""
+    """``doc_id``, the number and two order-free hashes of its shingles, its band hashes and a
+    few bits of each place of its signature."""
     text = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return text.mapInArrow(
-        _sign, "doc_id long, n_shingles long, set_hash_1 long, set_hash_2 long, bands array<long>"
+        _sign,
+        "doc_id long, n_shingles long, set_hash_1 long, set_hash_2 long, bands array<long>, sketch array<long>",
     )
 
 
-def _similar(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keep pairs whose multiset Jaccard similarity is ``least`` or more."""
+def _numbered_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shingles of each text, a repeated one with its repeat number mixed in so that
+    all are distinct, and each text's bounds in them."""
+    parts, sizes = [np.empty(0, _U)], [np.zeros(1, np.int64)]
+    for _, _, data, bounds in text_slices(texts):
+        shingles, own = _sorted_shingles(data, bounds)
+        new = np.ones(len(shingles), bool)
+        new[1:] = shingles[1:] != shingles[:-1]
+        new[own[:-1][own[:-1] < len(new)]] = True
+        at = np.arange(len(shingles))
+        repeat = at - np.maximum.accumulate(np.where(new, at, 0))
+        shingles = mix(shingles + repeat.astype(_U) * _U(0x9E3779B97F4A7C15))
+        for first, last in zip(own[:-1], own[1:], strict=True):
+            shingles[first:last].sort()
+        parts.append(shingles)
+        sizes.append(np.diff(own))
+    return np.concatenate(parts), np.cumsum(np.concatenate(sizes))
+
+
+def _similar_pairs(rows: pa.Table, least: float) -> pa.RecordBatch:
+    """The pairs of whole tiles whose multiset Jaccard similarity is ``least`` or more."""
+    is_pair = rows.column("other_id").is_valid()
+    texts, pairs = rows.filter(pc.invert(is_pair)), rows.filter(is_pair).sort_by("other_id")
+    shingles, bounds = _numbered_shingles(texts.column("text"))
+    ids = texts.column("doc_id").to_numpy()
+    order = np.argsort(ids)
+    a, b = pairs.column("doc_id").to_numpy(), pairs.column("other_id").to_numpy()
+    at_a, at_b = (order[np.searchsorted(ids, side, sorter=order)] for side in (a, b))
+    sizes = np.diff(bounds)
+    common = np.zeros(len(a), np.int64)
+    runs = np.flatnonzero(np.diff(b, prepend=b[:1] - 1)) if len(b) else []
+    for first, last in zip(runs, [*runs[1:], len(b)], strict=True):
+        one = shingles[bounds[at_b[first]] : bounds[at_b[first] + 1]]
+        others = at_a[first:last]
+        own = np.concatenate([shingles[bounds[i] : bounds[i + 1]] for i in others])
+        found = one[np.minimum(np.searchsorted(one, own), len(one) - 1)] == own
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        common[first:last] = np.add.reduceat(found, starts, dtype=np.int64)
+    keep = common >= least * (sizes[at_a] + sizes[at_b] - common)
+    return pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
 
-    def numbered(texts: pa.Array) -> Iterator[np.ndarray]:
-        """Per text its shingles, a repeated one with its repeat number mixed in; all distinct."""
-        for _, _, data, bounds in text_slices(texts):
-            shingles, own = _sorted_shingles(data, bounds)
-            for first, last in zip(own[:-1], own[1:], strict=True):
-                one = shingles[first:last]
-                new = np.ones(len(one), bool)
-                new[1:] = one[1:] != one[:-1]
-                at = np.arange(len(one))
-                repeat = at - np.maximum.accumulate(np.where(new, at, 0))
-                yield mix(one + repeat.astype(_U) * _U(0x9E3779B97F4A7C15))
+
+def _similar(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compare the pairs of each tile; a tile's rows follow each other, over batches too."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for batch in batches:
-            keep = []
-            for one, other in zip(numbered(batch.column("text_a")), numbered(batch.column("text_b")), strict=True):
-                both = np.concatenate([one, other])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(common >= least * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            if batch.num_rows == 0:
+                continue
+            tiles = batch.column("tile").to_numpy()
+            last = int(np.searchsorted(tiles, tiles[-1]))  # the last tile may go on
+            if waiting and (last or waiting[-1].column("tile")[-1].as_py() != tiles[0]):
+                yield _similar_pairs(pa.Table.from_batches([*waiting, batch.slice(0, last)]), least)
+                waiting = []
+            elif last:
+                yield _similar_pairs(pa.Table.from_batches([batch.slice(0, last)]), least)
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield _similar_pairs(pa.Table.from_batches(waiting), least)
 
     return compare
 
 
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").mapInArrow(_similar(least), "b long, a long").select("a", "b")
+    """The similar ones of ``pairs``. A tile holds the pairs between two blocks of documents, and
+    each of its texts once, so a text travels once per block it is compared with, not per pair."""
+    ends = pairs.select("tile", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    rows = ends.join(texts, "doc_id").select("tile", "doc_id", F.lit(None).cast("long").alias("other_id"), "text")
+    rows = rows.union(pairs.select("tile", "a", "b", F.lit(None).cast("string")))
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_similar(least), "a long, b long")
+
+
+def _block() -> Column:
+    """A block for each document among those of its largest bucket.
+
+    Members of a bucket have about as many shingles as each other, so the bucket is cut
+    into as many blocks as keep each near ``BLOCK_SHINGLES``.
+    """
+    share = F.col("home.count") * F.col("n_shingles") / BLOCK_SHINGLES
+    blocks = F.pow(F.lit(2), F.greatest(F.ceil(F.log2(share)), F.lit(0))).cast("long")
+    return F.xxhash64("home.bucket", F.pmod(F.xxhash64("doc_id"), blocks))
+
+
+def _places_agreeing(one: str, other: str) -> Column:
+    """At how many places two sketches hold the same bits."""
+    first_bits = sum(1 << at for at in range(0, 63, SKETCH_BITS))
+    differing = F.lit(0)
+    for i in range(PLACES // SKETCH_PLACES):
+        bits = F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))
+        for shift in (1, 2):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        differing = differing + F.bit_count(bits.bitwiseAND(F.lit(first_bits)))
+    return F.lit(PLACES) - differing
+
+
+def _fewest_places(least: float) -> int:
+    """At how many places, at the least, texts of similarity ``least`` agree."""
+    agree = least + (1 - least) / 2**SKETCH_BITS
+    return int(PLACES * agree - SKETCH_DEVIATIONS * (PLACES * agree * (1 - agree)) ** 0.5)
 
 
 def _candidates(members: DataFrame, labels: DataFrame, least: float, number: int, all_pairs: bool) -> DataFrame:
@@ -171,11 +261,17 @@ def _candidates(members: DataFrame, labels: DataFrame, least: float, number: int
     its chosen members, or with all others. The first choice is the member that meets most
     documents in its buckets, as the original of many altered copies does.
 
-    Texts of similarity ``least`` have shingle numbers whose ratio is at least that, so other
-    pairs are left out.
+    Texts of similarity ``least`` have shingle numbers whose ratio is at least that and
+    signatures that agree at most places, so other pairs are left out.
     """
     labelled = members.join(labels, "doc_id")
-    other = F.struct(F.col("doc_id").alias("other_id"), F.col("n_shingles").alias("other_n"), F.col("component").alias("other_component"))
+    other = F.struct(
+        F.col("doc_id").alias("other_id"),
+        F.col("n_shingles").alias("other_n"),
+        F.col("component").alias("other_component"),
+        F.col("sketch").alias("other_sketch"),
+        F.col("block").alias("other_block"),
+    )
     order = [F.xxhash64("doc_id", F.lit(number * CHOSEN + k)) for k in range(CHOSEN)]
     if number == 0:
         order[0] = -F.col("met")
@@ -190,8 +286,11 @@ def _candidates(members: DataFrame, labels: DataFrame, least: float, number: int
     else:
         pairs = labelled.join(chosen, "bucket").select("*", F.explode("picks").alias("other")).select("*", "other.*")
     fits = F.least("n_shingles", "other_n") >= least * F.greatest("n_shingles", "other_n")
-    return pairs.where(apart & fits).select(
-        F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b")
+    alike = _places_agreeing("sketch", "other_sketch") >= _fewest_places(least)
+    return pairs.where(apart & fits & alike).select(
+        F.least("doc_id", "other_id").alias("a"),
+        F.greatest("doc_id", "other_id").alias("b"),
+        F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block")).alias("tile"),
     ).distinct()
 
 
@@ -213,7 +312,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     signed = written(signature_table(docs), "near-signatures")
     worded = signed.where("n_shingles > 0")
     classes = written(
-        worded.groupBy(*SHINGLE_SET).agg(F.min(F.struct("doc_id", "bands")).alias("first")).select(
+        worded.groupBy(*SHINGLE_SET).agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first")).select(
             *SHINGLE_SET, "first.*"
         ),
         "near-classes",
@@ -221,8 +320,12 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     buckets = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = written(buckets.groupBy("bucket").count().where("count > 1"), "near-buckets")
     together = written(buckets.join(shared, "bucket"), "near-together")
-    items = written(together.groupBy("doc_id").agg(F.sum("count").alias("met")), "near-items")
-    members = written(together.drop("count").join(items, "doc_id"), "near-members")
+    met = together.groupBy("doc_id", "n_shingles").agg(
+        F.sum("count").alias("met"), F.max(F.struct("count", "bucket")).alias("home")
+    )
+    items = written(met.select("doc_id", "met", _block().alias("block")), "near-items")
+    sketches = classes.select("doc_id", "sketch").join(items, "doc_id")
+    members = written(together.drop("count").join(sketches, "doc_id"), "near-members")
     items = items.select("doc_id")
     texts = written(
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -243,7 +346,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         before, waiting = waiting, 0 if all_pairs else _unconnected(members, labels)
         few = few if waiting < before / 2 else waiting
         number += 1
-    groups = classes.drop("bands").withColumnRenamed("doc_id", "class_id")
+    groups = classes.drop("bands", "sketch").withColumnRenamed("doc_id", "class_id")
     moved = labels.where("component <> doc_id").withColumnRenamed("doc_id", "class_id")
     groups = groups.join(moved, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
     own = lambda name: F.coalesce(name, "doc_id")
