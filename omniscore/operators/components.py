@@ -76,6 +76,9 @@ def connected_components(
         )
         # Pointer jumping: a label is itself an item of the component whose own label is
         # never larger, so taking the label's label halves chains instead of walking them.
+        # Written first, so that both sides of the join are shuffled and a label that most
+        # items hold can be split.
+        spread, _ = _materialize(spread, f"{root}/offers-{i}")
         parent = spread.select(F.col("item").alias("label"), F.col("label").alias("parent_label"))
         new_label = F.least("label", F.coalesce("parent_label", "label"))
         step = spread.join(parent, "label", "left").select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from omniscore.sinks.snapshot import written_once
+
 # Lookups up to this many rows (a key and a value each, some tens of MB) are broadcast;
 # larger ones are joined by shuffle.
 BROADCAST_ROW_LIMIT = 200_000
@@ -45,6 +47,17 @@ def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(small) if n <= limit else small
 
 
+def grouped_side(grouped: DataFrame, job: str) -> DataFrame:
+    """A grouped table made ready for a join on its keys, where the other side may hold one key
+    in very many rows.
+
+    Adaptive execution splits such a key only when both sides come straight from a shuffle,
+    not when one is still partitioned by its grouping. Read back from files it is shuffled
+    for the join, or broadcast when it is small.
+    """
+    return broadcast_if_small(written_once(grouped, job))
+
+
 def lookup_denominator(docs: DataFrame, lookup: DataFrame, type_col: str = "primary_type") -> DataFrame:
     """Attach the denominator of ``type_col`` to each row; 0 where the type has none."""
     lk = broadcast_if_small(lookup).withColumnRenamed("omics_type", "__type")

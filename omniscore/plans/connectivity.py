@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from omniscore.functions import lenient_double
 from omniscore.operators.dedup import documents
-from omniscore.operators.lookup import latest_per_key, not_null_key
+from omniscore.operators.lookup import grouped_side, latest_per_key, not_null_key
 from omniscore.plans.patching import latest_connectivity
 from omniscore.schema import KEY
 from omniscore.sources import TableFolder
@@ -67,7 +67,7 @@ def patch_match_counts(catalog: DataFrame, connectivity: DataFrame) -> DataFrame
     """
     keys = connectivity.where(not_null_key(KEY)).select(*KEY).distinct()
     marked = keys.join(catalog_keys(catalog).withColumn("__hit", F.lit(1)), KEY, "left")
-    patched = documents(catalog, *KEY).join(keys, KEY, "left_semi")
+    patched = documents(catalog, *KEY).join(grouped_side(keys, "delivered-keys"), KEY, "left_semi")
     names = ["rows_read", "null_key_rows", "keys", "matched", "patched"]
 
     def indicators(df: DataFrame, **set_: Column) -> DataFrame:

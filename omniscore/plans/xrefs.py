@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from omniscore.operators.components import connected_components
 from omniscore.operators.dedup import documents
+from omniscore.operators.lookup import grouped_side
 from omniscore.sources import TableFolder
 
 
@@ -45,7 +46,7 @@ def xref_components(catalog: DataFrame) -> DataFrame:
     UniProt ids) and the component's size. A document without ids is alone."""
     comp = document_components(linked_documents(catalog))
     sizes = comp.groupBy("component").agg(F.count("*").alias("size"))
-    return comp.join(sizes, "component").select("_id", "component", "size")
+    return comp.join(grouped_side(sizes, "component-sizes"), "component").select("_id", "component", "size")
 
 
 def xref_component_summary(catalog: DataFrame) -> DataFrame:

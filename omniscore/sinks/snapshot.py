@@ -7,6 +7,8 @@ finished reading it, so every writer refuses a target that overlaps an input.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +18,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When the
-    session names none, the SQL warehouse folder is used, which on a cluster is shared
-    storage as well; the context is then pointed at it so ``checkpoint()`` works.
+    session names none, a local session uses its SQL warehouse folder; on a cluster that may
+    be a folder of one machine, so there the setting is required. The context is pointed at
+    the folder so that ``checkpoint()`` works.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -33,6 +38,13 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/omniscore/{job}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint root and read back."""
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _norm(p: str) -> str:
     for prefix in ("file://", "file:"):
         if p.startswith(prefix):
@@ -49,17 +61,34 @@ def _overlaps(target: str, inputs: list[str]) -> bool:
     return False
 
 
+def _path_and_files(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, files = _path_and_files(spark, path)
+    return files.exists(p)
 
 
-def _holds_only_attempts(spark: SparkSession, path: str) -> bool:
-    """True for a folder with nothing but the uncommitted files of a stopped run."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files.exists(p) and all(f.getPath().getName() == "_temporary" for f in files.listStatus(p))
+def _names(spark: SparkSession, path: str) -> list[str]:
+    p, files = _path_and_files(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(p)] if files.exists(p) else []
+
+
+INPUTS_MARK = "_inputs-"
+
+
+def _inputs_mark(df: DataFrame, inputs: list[str]) -> str:
+    """Name of the empty file that tells what a table was made from: its columns, and the
+    path, size and time of change of each input."""
+    made_from = [df.schema.simpleString()]
+    for path in sorted(inputs):
+        p, files = _path_and_files(df.sparkSession, path)
+        for f in files.globStatus(p) or []:
+            size = files.getContentSummary(f.getPath()).getLength()
+            made_from.append(f"{f.getPath()} {size} {f.getModificationTime()}")
+    return INPUTS_MARK + hashlib.sha256("\n".join(made_from).encode()).hexdigest()
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -67,6 +96,19 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def already_written(df: DataFrame, path: str, inputs: list[str]) -> bool:
+    """True when ``path`` holds a finished table with the columns of ``df`` from the same inputs.
+
+    Raises when it holds any other finished table, so new rows are never silently ignored.
+    """
+    if not is_committed(df.sparkSession, path):
+        return False
+    marks = [n for n in _names(df.sparkSession, path) if n.startswith(INPUTS_MARK)]
+    if not inputs or marks != [_inputs_mark(df, inputs)]:
+        raise FileExistsError(f"{path!r} already holds a table that was made from other inputs; write to a new path")
+    return True
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -77,10 +119,11 @@ def write_table(
     """Write ``df`` as a new table at ``path`` and return the path.
 
     * A target that equals, contains or sits inside an input path is refused.
-    * A target that already holds a committed table (``_SUCCESS``) is left as it is:
-      the jobs are deterministic, so rerunning a finished write yields the same table.
-    * A target that holds only the ``_temporary`` folder of a stopped run is written to; Spark
-      clears that folder when the new run commits.
+    * A target that already holds a finished table from the same, unchanged ``inputs`` is left
+      as it is: the jobs are deterministic, so writing it again yields the same table. Any
+      other finished table at the target is an error.
+    * A target that holds only what a stopped run left before its commit is written to; Spark
+      clears its ``_temporary`` folder when the new run commits.
     * Otherwise the write fails if anything is at the target, so files of a half-finished
       commit are never mixed with a new attempt; rerun into a new path.
 
@@ -90,9 +133,15 @@ def write_table(
     if _overlaps(path, list(inputs)):
         raise ValueError(f"refusing to write {path!r}: it overlaps an input of the same job")
     spark = df.sparkSession
-    if is_committed(spark, path):
+    if already_written(df, path, inputs):
         return path
-    writer = df.write.format(fmt).mode("append" if _holds_only_attempts(spark, path) else "errorifexists")
+    unfinished = all(n == "_temporary" or n.startswith(INPUTS_MARK) for n in _names(spark, path))
+    if not unfinished:
+        raise FileExistsError(f"{path!r} holds files of an unfinished commit or of something else; write to a new path")
+    if inputs:
+        mark, files = _path_and_files(spark, f"{path.rstrip('/')}/{_inputs_mark(df, inputs)}")
+        files.create(mark, True).close()
+    writer = df.write.format(fmt).mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 from omniscore.schema import ADDITIONAL_TYPE, CATALOG_SCHEMA, SCORE_FIELDS, XREF_TYPE
 
-CORRUPT = "_corrupt_record"
-
 # Parse schema: like the catalog's, but ``_id`` and the scores are raw JSON text.
 PARSE_SCHEMA = T.StructType(
     [
@@ -28,31 +26,38 @@ PARSE_SCHEMA = T.StructType(
         T.StructField("additional", ADDITIONAL_TYPE),
         T.StructField("crossReferences", XREF_TYPE),
         T.StructField("scores", T.StructType([T.StructField(f, T.StringType()) for f in SCORE_FIELDS])),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def _unwrap(raw: Column) -> Column:
     """Text of a possibly wrapped value: ``{"$oid": "x"}`` or ``{"$numberLong": "7"}`` give the
     inner text; a bare ``NaN`` (written back quoted) loses its quotes."""
-    inner = F.element_at(F.map_values(F.from_json(raw, T.MapType(T.StringType(), T.StringType()))), 1)
+    inner = F.try_element_at(F.map_values(F.from_json(raw, T.MapType(T.StringType(), T.StringType()))), F.lit(1))
     return F.when(raw.startswith("{"), inner).otherwise(F.regexp_replace(raw, r'\A"|"\z', ""))
 
 
+def parse_line(doc: Column) -> Column:
+    """The document of a line that is exactly one JSON object, else null.
+
+    The parser stops after the first value and would not see text behind it, so the line is
+    read as the only element of an array. A field of an unexpected type is null.
+    """
+    elements = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), T.ArrayType(PARSE_SCHEMA), _OPTIONS)
+    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+
+
 def line_status(doc: Column, parsed: Column) -> Column:
     """``parsed``, ``blank`` or ``invalid`` for one export line."""
     blank = doc.isNull() | doc.rlike(r"\A\s*\z")
-    invalid = parsed.isNull() | parsed[CORRUPT].isNotNull() | ~doc.rlike(r"\}\s*\z")
-    return F.when(blank, F.lit("blank")).when(invalid, F.lit("invalid")).otherwise(F.lit("parsed"))
+    return F.when(blank, F.lit("blank")).when(parsed.isNull(), F.lit("invalid")).otherwise(F.lit("parsed"))
 
 
 def classify_lines(export: DataFrame) -> DataFrame:
     """Every export line with its ``status`` and, when parsed, the document as ``j``."""
-    parsed = F.from_json(F.col("doc"), PARSE_SCHEMA, _OPTIONS)
-    with_doc = export.select("line_id", "file_name", "line_no", "doc", parsed.alias("j"))
+    with_doc = export.select("line_id", "file_name", "line_no", "doc", parse_line(F.col("doc")).alias("j"))
     return with_doc.withColumn("status", line_status(F.col("doc"), F.col("j")))
 
 

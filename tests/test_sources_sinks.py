@@ -7,8 +7,11 @@ import os
 import pytest
 
 from omniscore.plans import scoring
+from omniscore.plans.patching import latest_connectivity
 from omniscore.sinks import write_report, write_table
 from omniscore.sources import read_catalog, read_connectivity, read_denominators
+from omniscore.sources.json_export import classify_lines, to_catalog
+from omniscore.streaming.snapshots import read_latest
 
 
 def test_catalog_round_trips_through_json_lines(spark, sf01, scratch):
@@ -62,3 +65,64 @@ def test_report_keeps_spaces(spark, scratch):
     target = os.path.join(scratch, "spaced")
     write_report(spark.createDataFrame([(" a ",)], "x string"), target)
     assert spark.read.option("header", "true").csv(target).first()["x"] == " a "
+
+
+def test_newest_delivery_wins_whatever_its_size(spark, scratch):
+    folder = os.path.join(scratch, "deliveries")
+    os.makedirs(folder)
+    for month, score, others in [("2024-07", "5", 1), ("2024-08", "10", 3000), ("2024-09", "15", 10)]:
+        with open(os.path.join(folder, f"{month}.tsv"), "w") as file:
+            file.write("accession\tajs_connectivity_score\tdatabase\nA1\t1\tpride\n")
+            file.write(f"A1\t{score}\tpride\n" + "B\t1\tpride\n" * others)
+    latest = latest_connectivity(read_connectivity(spark, folder, "csv")).where("accession = 'A1'")
+    assert latest.first()["value"] == 3.0
+
+
+def test_json_catalog_keeps_unknown_fields(spark, scratch):
+    source, target = os.path.join(scratch, "unknown.jsonl"), os.path.join(scratch, "unknown")
+    with open(source, "w") as file:
+        file.write('{"_id": "1", "extra": "x", "additional": {"view_count": ["3"], "other": ["y"]}}\n')
+    write_table(read_catalog(spark, source, "json", keep_unknown_fields=True), target, fmt="json")
+    row = spark.read.json(target).first()
+    assert (row["extra"], row["additional"]["other"], row["additional"]["view_count"]) == ("x", ["y"], ["3"])
+
+
+def test_finished_table_is_kept_only_for_the_same_inputs(spark, scratch):
+    source, target = os.path.join(scratch, "rows"), os.path.join(scratch, "copy")
+    spark.range(3).write.parquet(source)
+    for _ in range(2):
+        write_table(spark.read.parquet(source), target, inputs=[source])
+    assert spark.read.parquet(target).count() == 3
+    spark.range(100).write.mode("append").parquet(source)
+    with pytest.raises(FileExistsError):
+        write_table(spark.read.parquet(source), target, inputs=[source])
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(100), target)
+
+
+def test_latest_batch_ignores_unfinished_attempts(spark, scratch):
+    root = os.path.join(scratch, "latest-batches")
+    write_table(spark.range(3), f"{root}/batch_id=0/attempt=b")
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{root}/batch_id=1/attempt=a"
+    )
+    assert read_latest(spark, root).count() == 3
+
+
+def test_only_single_json_objects_are_parsed(spark):
+    # Export lines made up for the test, most of them broken on purpose.
+    lines = {
+        '{"_id": {"$oid": "1"}}': "parsed",
+        '{"_id": {}}': "parsed",
+        '{"_id": "2", "additional": {"view_count": "12"}}': "parsed",
+        '{"_id": "3"} {"_id": "4"}': "invalid",
+        '{"_id": "3"}, {"_id": "4"}': "invalid",
+        '{"_id": "3"} x}': "invalid",
+        "{'_id': '3'}": "invalid",
+        "null": "invalid",
+        "  ": "blank",
+    }
+    rows = [(i, "f", i, line) for i, line in enumerate(lines)]
+    classified = classify_lines(spark.createDataFrame(rows, "line_id long, file_name string, line_no long, doc string"))
+    assert {r["doc"]: r["status"] for r in classified.collect()} == lines
+    assert [r["_id"] for r in to_catalog(classified).orderBy("line_id").collect()] == ["1", None, "2"]
