@@ -13,9 +13,11 @@ are compared by their true shingle counts, unless four bits of each place alread
 they are far apart. A bucket of many documents is not expanded into
 pairs: its members are first compared with a few of them, the links found so far are joined
 into components, and only members of different components are compared further. Once those
-pairs are few, or a round connects less than half of them, all of them are compared. So every pair of
-different texts in a bucket is compared, told apart by its signatures or already connected by
-verified links.
+pairs are few, all of them are compared. When a round connects less than half of them, many texts
+are alike but not alike enough; then only texts that share one of their rarest shingles are
+compared, as any two texts of the least similarity do. So every pair of different texts in a
+bucket is compared, told apart by its signatures or shingles, or already connected by verified
+links.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from omniscore.llm.hashing import mix, shingle_hashes, text_slices, word_hashes
 from omniscore.llm.tables import read_table, written
@@ -287,13 +290,59 @@ def _candidates(members: DataFrame, labels: DataFrame, least: float, number: int
         pairs = labelled.join(chosen, "bucket").select("*", F.explode("picks").alias("other")).select("*", "other.*")
     fits = F.least("n_shingles", "other_n") >= least * F.greatest("n_shingles", "other_n")
     alike = _places_agreeing("sketch", "other_sketch") >= _fewest_places(least)
-    return pairs.where(apart & fits & alike).select(
+    return _tiled(pairs.where(apart & fits & alike))
+
+
+def _tiled(pairs: DataFrame) -> DataFrame:
+    """Each pair once, smaller document first, with the tile of its two blocks."""
+    return pairs.select(
         F.least("doc_id", "other_id").alias("a"),
         F.greatest("doc_id", "other_id").alias("b"),
         F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block")).alias("tile"),
     ).distinct()
 
 
+def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, texts = batch.column("doc_id"), batch.column("text")
+        for first, last, _, _ in text_slices(texts):
+            shingles, bounds = _numbered_shingles(texts.slice(first, last - first))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([ids.slice(first, last - first), lists], ["doc_id", "shingles"])
+
+
+def _sharing_rare_shingles(members: DataFrame, labels: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs of unconnected texts that share one of their rarest shingles.
+
+    Texts of ``m`` and ``n`` shingles and a similarity of ``least`` have ``least / (1 + least) * (m + n)``
+    of them in common. With all shingles in one order, rarest first, the first common one then
+    leaves room for the others in both texts. Altered copies of one text that differ too much
+    for a link start with shingles of their own, so they meet nobody.
+    """
+    labelled = members.join(labels, "doc_id")
+    components = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    unsettled = labelled.join(components.where("low < high"), "bucket")
+    unsettled = written(
+        unsettled.select("doc_id", "n_shingles", "component", "block").distinct(), "near-unsettled"
+    )
+    lists = texts.join(unsettled, "doc_id", "left_semi").select("doc_id", "text")
+    lists = lists.mapInArrow(_shingle_lists, "doc_id long, shingles array<long>")
+    shingles = written(lists.select("doc_id", F.explode("shingles").alias("shingle")), "near-shingles")
+    # Written first, so that both sides of the join are shuffled and a frequent shingle can be split.
+    frequent = written(shingles.groupBy("shingle").count().where("count > 1"), "near-frequent")
+    own = Window.partitionBy("doc_id")
+    # How many shingles follow in the text's order; those that no other text holds come first.
+    room = F.count("*").over(own) - F.row_number().over(own.orderBy("count", "shingle"))
+    placed = shingles.join(frequent, "shingle").withColumn("room", room).drop("count").join(unsettled, "doc_id")
+    rare = written(placed.where(F.col("room") + 1 >= least * F.col("n_shingles") - 1e-6), "near-rare")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in rare.columns if c != "shingle"])
+    other = other.withColumnRenamed("other_doc_id", "other_id")
+    common = least / (1 + least) * (F.col("n_shingles") + F.col("other_n_shingles")) - 1e-6
+    meets = (F.col("room") + 1 >= common) & (F.col("other_room") + 1 >= common)
+    apart = (F.col("component") != F.col("other_component")) & (F.col("doc_id") < F.col("other_id"))
+    return _tiled(rare.join(other, "shingle").where(apart & meets))
+
+
 def _unconnected(members: DataFrame, labels: DataFrame) -> int:
     """How many pairs share a bucket without being connected (a pair counts in each bucket)."""
     sizes = members.join(labels, "doc_id").groupBy("bucket", "component").count()
@@ -334,17 +383,21 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     )
     few = 2 * members.count()
     labels = items.withColumn("component", F.col("doc_id"))
-    links, number, waiting, all_pairs = None, 0, _unconnected(members, labels), False
-    while waiting and not all_pairs:
-        all_pairs = waiting <= few
-        pairs = written(_candidates(members, labels, least, number, all_pairs), "near-pairs")
+    links, number, waiting, stuck, last = None, 0, _unconnected(members, labels), False, False
+    while waiting and not last:
+        last = stuck or waiting <= few
+        if waiting > few and stuck:
+            pairs = _sharing_rare_shingles(members, labels, texts, least)
+        else:
+            pairs = _candidates(members, labels, least, number, all_pairs=last)
+        pairs = written(pairs, "near-pairs")
         found = written(_links(pairs, texts, least), "near-links")
         links = found if links is None else links.union(found)
         ends = links.select(F.col("a").alias("item"), F.col("a").alias("key")).union(links.select("b", "a"))
         labels = connected_components(items.withColumnRenamed("doc_id", "item"), ends.distinct())
         labels = labels.withColumnRenamed("item", "doc_id")
-        before, waiting = waiting, 0 if all_pairs else _unconnected(members, labels)
-        few = few if waiting < before / 2 else waiting
+        before, waiting = waiting, 0 if last else _unconnected(members, labels)
+        stuck = waiting >= before / 2
         number += 1
     groups = classes.drop("bands", "sketch").withColumnRenamed("doc_id", "class_id")
     moved = labels.where("component <> doc_id").withColumnRenamed("doc_id", "class_id")

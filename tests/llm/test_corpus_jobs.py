@@ -111,7 +111,7 @@ def shingles(text):
     return Counter(tuple(w[j : j + 5]) for j in range(max(len(w) - 4, 1))) if w else Counter()
 
 
-def test_near_copies(docs, texts):
+def near_components(texts):
     sets = {i: shingles(t) for i, t in texts.items()}
     component = {i: i for i in texts}
     for a in texts:
@@ -120,8 +120,32 @@ def test_near_copies(docs, texts):
             if both and common >= 0.8 * both:
                 low, high = sorted((component[a], component[b]))
                 component = {i: low if c == high else c for i, c in component.items()}
+    return component
+
+
+def test_near_copies(docs, texts):
     got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
-    assert got == component
+    assert got == near_components(texts)
+
+
+def test_altered_copies_just_below_the_threshold(spark, monkeypatch):
+    """Most copies of a text (made up) are too far from each other for a link; a few are not."""
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(400)}" for _ in range(150)]
+    texts = {}
+    for i in range(90):
+        own = list(base)
+        for at in rng.sample(range(150), 1 if i % 30 == 7 else 5):
+            own[at] = f"v{rng.randrange(10**6)}"
+        texts[i] = " ".join(own)
+    asked = []
+    by_rare = near_dedup._sharing_rare_shingles
+    monkeypatch.setattr(near_dedup, "_sharing_rare_shingles", lambda *a: asked.append(by_rare(*a)) or asked[-1])
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    want = near_components(texts)
+    assert {r.doc_id: r.component_id for r in found.collect()} == want
+    assert 1 < len(set(want.values())) < 90
+    assert asked and asked[0].count() < 90 * 89 / 8
 
 
 def test_signatures_estimate_weighted_similarity():
