@@ -77,7 +77,8 @@ def exact_duplicates(docs: DataFrame, keep: str = "min") -> DataFrame:
     Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (the smallest ``doc_id`` of
     the equal texts, or the largest with ``keep="max"``), ``group_size``, ``kept`` and
     ``text_sha256``. Texts are compared as they are. All null and empty texts are one group.
-    An empty table gives an empty result.
+    A row without a ``doc_id`` stays only if no equal text has one; repeated rows, which share
+    ``doc_id`` and text, are marked alike. An empty table gives an empty result.
     """
     table = written(digests(docs), "exact-dedup")
     repeated = merge_runs(table, keep).where("copies > 1")
@@ -86,15 +87,21 @@ def exact_duplicates(docs: DataFrame, keep: str = "min") -> DataFrame:
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("copies", F.lit(1).cast("long")).alias("group_size"),
-        (keep_id == F.col("doc_id")).alias("kept"),
+        keep_id.eqNullSafe(F.col("doc_id").cast("long")).alias("kept"),
         "text_sha256",
     )
 
 
 def without_exact_copies(docs: DataFrame, keep: str = "min") -> DataFrame:
-    """``docs`` with only the document that stays of each group of equal texts."""
-    dropped = exact_duplicates(docs, keep).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with only the document that stays of each group of equal texts.
+
+    Of a ``doc_id`` with several texts, only the rows with a dropped text go.
+    """
+    dropped = exact_duplicates(docs, keep).where(~F.col("kept"))
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text")).alias("dropped")
+    text = F.sha2(F.coalesce("own.text", F.lit("")), 256)
+    same = F.col("own.doc_id").eqNullSafe(F.col("dropped.dropped_id")) & (text == F.col("dropped.dropped_text"))
+    return docs.alias("own").join(dropped, same, "left_anti").select(*docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,13 @@ def test_exact_copies(docs, texts):
     assert left.columns == docs.columns and left.count() == len(groups)
 
 
+def test_exact_copies_with_missing_and_repeated_ids(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c"), (3, "d"), (3, "d")]
+    left = exact_dedup.without_exact_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = Counter((r.doc_id, r.text) for r in left.collect())
+    assert got == {(1, "a"): 1, (2, "b"): 1, (None, "c"): 1, (3, "d"): 2}
+
+
 def test_repeated_strings(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[s : s + 200] for b in data.values() for s in range(len(b) - 199))
