@@ -215,6 +215,18 @@ def test_license_notices(spark):
     assert got == {(0, "MIT"), (4, "CC-BY-NC-4.0")}
 
 
+def test_license_lines(spark):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "All rights reserved.": "All rights reserved",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    }
+    docs = spark.createDataFrame([(x, f"Some text.\n{x}\nMore text.") for x in lines], "doc_id string, text string")
+    assert {r.doc_id: r.license for r in license_scan.license_notices(docs).collect()} == lines
+
+
 def test_backoff_scores(docs, texts):
     own = {i: re.findall(r"[^\t\n\x0b\f\r ]+", t or "") for i, t in texts.items()}
     single, pairs = Counter(), Counter()
