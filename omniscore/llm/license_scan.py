@@ -1,12 +1,13 @@
-"""Licence notices in documents, found by comparing their lines and paragraphs with templates.
+"""Licence notices in documents, found by comparing runs of their words with templates.
 
-Text is lower-cased and reduced to words. Two passages are compared by the Dice coefficient
-of their sets of word pairs: twice the common pairs over the sum of both. A coefficient of at
-least t bounds how far the sets' sizes can differ, so most templates are ruled out by size.
-All of it is column expressions over a fixed list of templates; there is no join.
+Text is lower-cased and reduced to words, so line breaks and comment signs do not matter. Two
+passages are compared by the Dice coefficient of their sets of word pairs: twice the common
+pairs over the sum of both. All of it is column expressions over a fixed list of templates;
+there is no join.
 
-A passage so like a template has more than half of its word pairs. So a few words that
-together touch nearly half of them must occur in the document; others are not cut up at all.
+A passage like a template has more than half of its word pairs. So a few words that together
+touch nearly half of them must occur in the document; others are not cut up at all. Of those
+that are, only the ones with enough of a template's pairs are searched for the passage.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,36 +89,106 @@ def _words(text: Column) -> Column:
 
 
 def _word_pairs(words: Column) -> Column:
-    """Distinct pairs of neighbours. The last word, which has none, is paired with nothing."""
-    pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_compact(F.array_distinct(pairs))
+    """Pairs of neighbours in their order. The last word, which has none, gives null."""
+    return F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _passages(pairs: Column, template: Column, least: float) -> Column:
+    """Runs of word pairs like ``template``: from each place where one can begin, the most like.
+
+    Taking in a further pair of the template never makes a run less like it. So the best runs
+    begin and end where an unbroken stretch of the template's pairs does.
+    """
+    own = template["pairs"]
+    at = F.array_compact(F.transform(pairs, lambda p, i: F.when(F.array_contains(own, p), i)))
+
+    def stretches(at: Column) -> Column:
+        first = F.filter(at, lambda x, i: F.coalesce(F.get(at, i - 1) != x - 1, F.lit(True)))
+        last = F.filter(at, lambda x, i: F.coalesce(F.get(at, i + 1) != x + 1, F.lit(True)))
+        return F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+    def run(first: Column, last: Column) -> Column:
+        found = F.array_distinct(F.slice(pairs, first + 1, last - first + 1))
+        dice = _with(found, lambda x: 2.0 * F.size(F.array_intersect(x, own)) / (F.size(x) + F.size(own)))
+        return F.struct(
+            dice.alias("dice"), template["place"].alias("place"), template["license"].alias("license"),
+            first.alias("first"), last.alias("last"),
+        )
+
+    def best_from(found: Column) -> Column:
+        def longest(start: Column, i: Column) -> Column:
+            ends = F.filter(
+                F.slice(found, i + 1, template["most"]),
+                lambda e: (e["last"] == start["last"]) | (e["last"] - start["first"] < template["most"]),
+            )
+            return F.array_max(F.transform(ends, lambda e: run(start["first"], e["last"])))
+
+        return F.transform(found, longest)
+
+    return F.filter(_with(_with(at, stretches), best_from), lambda x: x["dice"] >= least)
+
+
+def _apart(found: Column) -> Column:
+    """The runs that overlap no better run of another licence."""
+
+    def add(kept: Column, run: Column) -> Column:
+        taken = F.exists(
+            kept,
+            lambda x: (x["license"] != run["license"]) & (x["first"] <= run["last"]) & (x["last"] >= run["first"]),
+        )
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(run)))
+
+    return _with(F.sort_array(found, asc=False), lambda x: F.aggregate(x, F.slice(x, 1, 0), add))
 
 
 def license_notices(docs: DataFrame, least: float = LEAST_DICE) -> DataFrame:
     """Each licence named in a document: ``doc_id``, ``license``, ``dice`` and the ``passage``.
 
-    Lines and paragraphs of several lines are compared; a passage goes to the template most
-    like it, the earlier of equal ones. Of a document's passages for one licence the most like
-    is returned. Null and empty texts have no notices.
+    A notice may stand anywhere: within a line, over several lines or in a comment. Where
+    passages overlap, the text goes to the template most like it, the earlier of equal ones. Of a
+    document's passages for one licence the most like is returned. Null and empty texts have no
+    notices.
     """
     templates = [(name, template_pairs(text)) for name, text in TEMPLATES]
-    blocks = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda x: F.contains(x, F.lit("\n")))
     telling = set().union(*(telling_words(pairs, least) for _, pairs in templates))
     any_telling = rf"(?<![a-z0-9])(?:{'|'.join(sorted(telling))})(?![a-z0-9])"
     likely = docs.where(F.lower("text").rlike(any_telling))
-    passages = F.array_union(F.split("text", "\n"), blocks)
-    # Exploded with their word pairs, so that these are made once and not for each template.
-    cut = F.transform(passages, lambda x: F.struct(x.alias("passage"), _word_pairs(_words(x)).alias("pairs")))
-    paired = likely.select("doc_id", F.explode(cut).alias("cut")).select("doc_id", "cut.passage", "cut.pairs")
-    n = F.size("pairs")
-    found = []
-    for k, (name, pairs) in enumerate(templates):
-        low, high = len(pairs) * least / (2 - least), len(pairs) * (2 - least) / least
-        common = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        dice = F.when(n.between(low, high), 2.0 * common / (n + len(pairs))).otherwise(0.0)
-        found.append(F.struct(dice.alias("dice"), F.lit(-k).alias("place"), F.lit(name).alias("license")))
-    scored = paired.select("doc_id", "passage", F.array_max(F.array(*found)).alias("best"))
-    found = scored.where(F.col("best.dice") >= least).select("doc_id", "best.license", "best.dice", "passage")
+    listed = F.array(
+        *(
+            F.struct(
+                F.lit(-k).alias("place"),
+                F.lit(name).alias("license"),
+                F.array(*map(F.lit, pairs)).alias("pairs"),
+                F.lit(math.ceil(len(pairs) * least / (2 - least))).alias("fewest"),
+                F.lit(math.floor(len(pairs) * (2 - least) / least)).alias("most"),
+            )
+            for k, (name, pairs) in enumerate(templates)
+        )
+    )
+    known = F.array(*map(F.lit, sorted({p for _, pairs in templates for p in pairs})))
+    # Templates of which the whole document has enough word pairs; few documents have any.
+    possible = _with(
+        F.array_intersect(_word_pairs(_words(F.col("text"))), known),
+        lambda own: F.filter(listed, lambda t: F.size(F.array_intersect(own, t["pairs"])) >= t["fewest"]),
+    )
+    # Exploded, so that they are found once and not for each use.
+    named = likely.select("doc_id", "text", F.explode(F.array(possible)).alias("templates")).where(F.size("templates") > 0)
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))  # with what follows them
+    named = named.select("doc_id", "templates", F.explode(F.array(words)).alias("words"))
+    plain = F.transform("words", lambda x: F.lower(F.regexp_replace(x, r"[^\p{L}\p{N}]+", "")))
+    runs = _with(
+        _with(plain, _word_pairs),
+        lambda pairs: _apart(F.flatten(F.transform("templates", lambda t: _passages(pairs, t, least)))),
+    )
+    found = named.select("doc_id", "words", F.explode(runs).alias("run"))
+    passage = F.array_join(F.slice("words", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 2), "")
+    passage = F.regexp_replace(passage, r"\s[^\p{L}\p{N}]*$", "")
+    found = found.select("doc_id", "run.license", "run.dice", passage.alias("passage"))
     first = F.max(F.struct("dice", "passage")).alias("best")
     return found.groupBy("doc_id", "license").agg(first).select("doc_id", "license", "best.*")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -227,6 +228,22 @@ def test_license_lines(spark):
     assert {r.doc_id: r.license for r in license_scan.license_notices(docs).collect()} == lines
 
 
+def test_license_notices_within_other_text(spark):
+    """Made-up source headers and prose around notices."""
+    full = {name: text for name, text in license_scan.TEMPLATES if len(text) > 200}
+    wrapped = {name: textwrap.wrap(text, 60) for name, text in full.items()}
+    texts = {
+        "star": ("MIT", "\n".join(["/*", " * Copyright 2020 Some One", " *", *(f" * {x}" for x in wrapped["MIT"]), " *", " * More.", " */"])),
+        "hash": ("GPL-3.0", "\n".join(["# A tool for things", "#", *(f"# {x}" for x in wrapped["GPL-3.0"]), "#", "# It has no warranty at all.", "import os"])),
+        "line": ("MIT", "This is a small tool for lists. Released under the MIT License. Please send word of any errors."),
+        "like": ("CC-BY-SA-4.0", f"Notes. {dict(license_scan.TEMPLATES)['CC-BY-SA-4.0']} More notes."),
+    }
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in texts.items()], "doc_id string, text string")
+    got = license_scan.license_notices(docs).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == sorted((k, name) for k, (name, _) in texts.items())
+    assert {r.doc_id: r.passage for r in got}["line"] == "Released under the MIT License."
+
+
 def test_backoff_scores(docs, texts):
     own = {i: re.findall(r"[^\t\n\x0b\f\r ]+", t or "") for i, t in texts.items()}
     single, pairs = Counter(), Counter()
