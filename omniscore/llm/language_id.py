@@ -8,8 +8,11 @@ spans; the text's language is the one with most words.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,26 +27,55 @@ TRIPLES = 1 << 16
 SWITCH_PENALTY = 12.0
 UNDETERMINED = "und"
 SLICE = 8 << 20
-# First bytes of the UTF-8 forms of the letters of each script.
+# Scripts by the words for them in the names of their letters. All other letters share one more.
 SCRIPTS = {
-    "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)],
-    "greek": [0xCE, 0xCF],
-    "cyrillic": range(0xD0, 0xD4),
-    "hebrew and armenian": range(0xD4, 0xD8),
-    "arabic": range(0xD8, 0xDC),
-    "brahmic": [0xE0, 0xE1],
-    "kana": [0xE3],
-    "han": range(0xE4, 0xEA),
-    "hangul": range(0xEA, 0xEE),
+    "latin": ["LATIN"],
+    "greek": ["GREEK"],
+    "cyrillic": ["CYRILLIC"],
+    "hebrew and armenian": ["HEBREW", "ARMENIAN"],
+    "arabic": ["ARABIC"],
+    "brahmic": ["DEVANAGARI", "BENGALI", "GURMUKHI", "GUJARATI", "ORIYA", "TAMIL", "TELUGU", "KANNADA", "MALAYALAM"]
+    + ["SINHALA", "THAI", "LAO", "TIBETAN", "MYANMAR", "KHMER"],
+    "kana": ["HIRAGANA", "KATAKANA", "KATAKANA-HIRAGANA"],
+    "han": ["CJK"],
+    "hangul": ["HANGUL"],
+    "other": [],
 }
-SCRIPT_BIT = np.zeros(256, np.uint16)
-for _bit, _bytes in enumerate(SCRIPTS.values()):
-    SCRIPT_BIT[list(_bytes)] |= 1 << _bit
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[:33] = 32
 
 
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """For each code point the bit of its script, or 0 if it is no letter."""
+    bit_of = {word: 1 << k for k, words in enumerate(SCRIPTS.values()) for word in words}
+    other = 1 << list(SCRIPTS).index("other")
+    bits = np.zeros(sys.maxunicode + 1, np.uint16)
+    for point in range(len(bits)):
+        if unicodedata.category(chr(point))[0] == "L":
+            name = unicodedata.name(chr(point), "").split()
+            bits[point] = next((bit_of[word] for word in name if word in bit_of), other)
+    return bits
+
+
+def script_bits(data: np.ndarray) -> np.ndarray:
+    """The script of each letter of a UTF-8 buffer, at its first byte; 0 at all other bytes."""
+    letters = _letters()
+    bits = np.where(np.arange(256) < 128, letters[:256], 0).astype(np.uint16)[data]
+    at = np.flatnonzero(data >= 0xC0)
+    if len(at):
+        first = data[at].astype(np.int64)
+        size = 2 + (first >= 0xE0) + (first >= 0xF0)
+        point = first & (0x7F >> size)
+        for k in (1, 2, 3):
+            longer = size > k
+            after = data[np.minimum(at[longer] + k, len(data) - 1)]
+            point[longer] = point[longer] << 6 | (after & 0x3F)
+        bits[at] = letters[np.minimum(point, sys.maxunicode)]
+    return bits
+
+
 def _word_triples(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A bucket for each byte with its neighbours, the starts of words, and rows' bounds in them."""
     folded = _FOLD[data]
@@ -80,12 +112,13 @@ def train(labelled: DataFrame) -> LanguageModel:
             langs = np.array(batch.column("lang").to_pylist(), dtype=object)
             for first, last, data, bounds in text_slices(batch.column("text")):
                 code, _, _ = _word_triples(data, bounds)
+                bits_of = script_bits(data)
                 rows = np.repeat(np.arange(first, last), np.diff(bounds))
                 for lang in set(langs[first:last]):
                     own = (langs == lang)[rows]
                     at = totals.setdefault(lang, np.zeros(TRIPLES + len(SCRIPTS), np.int64))
                     at[:TRIPLES] += np.bincount(code[own], minlength=TRIPLES)
-                    bits = np.bincount(SCRIPT_BIT[data[own]], minlength=1 << len(SCRIPTS))
+                    bits = np.bincount(bits_of[own], minlength=1 << len(SCRIPTS))
                     at[TRIPLES:] += [bits[1 << k] for k in range(len(SCRIPTS))]
         for lang, at in totals.items():
             used = np.flatnonzero(at)
@@ -153,7 +186,7 @@ def _label(model: LanguageModel, penalty: float) -> Callable[[pa.Array], Iterato
             n = len(model.languages)
             if len(starts):
                 scores = np.stack([np.add.reduceat(model.scores[:, k][code], starts) for k in range(n)], axis=1)
-                scripts = np.bitwise_or.reduceat(SCRIPT_BIT[data], starts)
+                scripts = np.bitwise_or.reduceat(script_bits(data), starts)
                 possible = (scripts[:, None] & ~model.scripts[None, :]) == 0
                 possible |= ~possible.any(axis=1, keepdims=True)
                 scores[~possible] = -1e4

@@ -178,6 +178,17 @@ def test_languages_and_mixed_text(spark):
     assert [s.lang for s in got[5].spans] == ["en", "de"]
 
 
+def test_every_letter_counts(spark):
+    # Made-up strings of letters.
+    learned = {"dv": "ދިވެހި ބަހުން ލިޔުން ", "syr": "ܠܫܢܐ ܣܘܪܝܝܐ ܟܬܒܐ ", "ff": "𞤆𞤵𞤤𞤢𞤪 𞤀𞤣𞤤𞤢𞤥 ", "zgh": "ⵜⴰⵎⴰⵣⵉⵖⵜ ⴰⵡⴰⵍ ", "en": "the cat and the dog "}
+    model = language_id.train(spark.createDataFrame([(t * 5, k) for k, t in learned.items()], "text string, lang string"))
+    no_letters = {"signs": "× ÷ 12 — “ ” 。", "marks": "\u0301 \u20ac"}
+    asked = spark.createDataFrame([*learned.items(), *no_letters.items(), ("wide", "ＴＨＥ ＣＡＴ")], "doc_id string, text string")
+    got = {r.doc_id: r.language.lang for r in language_id.identify(asked, model).collect()}
+    assert got.pop("wide") == "en"
+    assert got == {k: k for k in learned} | dict.fromkeys(no_letters, "und")
+
+
 def test_budget_goes_to_siblings_first():
     sizes = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "x"): 100.0}
     assert mixing.share_out(sizes, {}, 100.0) == {("a", "x"): 10.0, ("a", "y"): 40.0, ("b", "x"): 50.0}
