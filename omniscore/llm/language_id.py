@@ -224,8 +224,14 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts whose language cannot be told, learned from their ``lang``."""
-    found = identify(docs.withColumn("text", F.col("text")), train(docs))
+    """``docs`` without the texts whose language cannot be told, learned from their ``lang``.
+
+    When no row has a ``lang``, only texts that are null or have no letter go.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs.withColumn("text", F.col("text")), model)
     return found.where(F.col("language.lang") != UNDETERMINED).select(*docs.columns)
 
 

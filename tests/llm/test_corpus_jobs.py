@@ -189,6 +189,12 @@ def test_every_letter_counts(spark):
     assert got == {k: k for k in learned} | dict.fromkeys(no_letters, "und")
 
 
+def test_unlabelled_table_keeps_its_texts(spark):
+    rows = [(1, "the cat", None), (2, "ދިވެހި", None), (3, None, None), (4, "", None), (5, "12 — !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language_id.with_known_language(docs).collect()} == {1, 2}
+
+
 def test_budget_goes_to_siblings_first():
     sizes = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "x"): 100.0}
     assert mixing.share_out(sizes, {}, 100.0) == {("a", "x"): 10.0, ("a", "y"): 40.0, ("b", "x"): 50.0}
