@@ -9,6 +9,10 @@ by refining one interleaving: each step takes one more column of bytes and parts
 stably by it, and the common length of neighbours follows from that of the step before.
 Neighbours with ``LENGTH`` bytes in common are a repeated interval. No suffix is ever sorted
 anew. Equal cuts are merged first, so a passage in a third of all documents is one cut.
+
+A phrase shorter than a window can stand in very many different surroundings. The cuts of such an
+anchor are not merged in one task: digests of their windows are counted instead, and only for
+cuts that share with another the bytes common to all windows of a stretch.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ ANCHOR = 32
 BEFORE = LENGTH - ANCHOR  # bytes before an anchor that a window holding it can have
 WIDTH = BEFORE + LENGTH
 CUTS_PER_TASK = 20_000
+CROWDED = 2_000  # distinct surroundings of an anchor that are still merged in one task
+STRETCH = 13  # the 169 places where a window can begin are 13 stretches of 13
 
 _U = np.uint64
 _SIGNS = _BYTE_VALUES.copy()
@@ -148,6 +154,60 @@ def _merge(cuts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["anchor", "digest", "run_first", "run_last"])
 
 
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each stretch of begins in a cut, the digest of the bytes that all its windows hold."""
+    for batch in batches:
+        rows = []
+        for anchor, digest, before, data in zip(*(batch[c] for c in ("anchor", "digest", "before", "bytes")), strict=True):
+            low = BEFORE - before
+            for stretch in range(low // STRETCH, (low + len(data) - LENGTH) // STRETCH + 1):
+                begin = stretch * STRETCH
+                held = data[begin + STRETCH - 1 - low : begin + LENGTH - low]
+                rows.append((anchor, digest, stretch, hashlib.blake2b(held, digest_size=16).digest()))
+        yield pd.DataFrame(rows, columns=["anchor", "digest", "place", "held"])
+
+
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The digest of each window that begins in one of the cut's ``places``, which are stretches."""
+    for batch in batches:
+        rows = []
+        for anchor, digest, before, data, places in zip(
+            *(batch[c] for c in ("anchor", "digest", "before", "bytes", "places")), strict=True
+        ):
+            low = BEFORE - before
+            for stretch in places:
+                first, last = max(stretch * STRETCH, low), min((stretch + 1) * STRETCH, low + len(data) - LENGTH + 1)
+                for begin in range(first, last):
+                    window = data[begin - low : begin - low + LENGTH]
+                    rows.append((anchor, digest, begin, hashlib.blake2b(window, digest_size=16).digest()))
+        yield pd.DataFrame(rows, columns=["anchor", "digest", "place", "held"])
+
+
+def _places_shared(held: DataFrame) -> DataFrame:
+    """The ``places`` of each cut at which another cut of its anchor holds the same bytes."""
+    # Both written, so that a string held by very many cuts can be split in the join.
+    held = written(held, "repeat-held")
+    key = ["anchor", "place", "held"]
+    again = written(held.groupBy(*key).count().where("count > 1").select(*key), "repeat-held-again")
+    return held.join(again, key).groupBy("anchor", "digest").agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+
+def _crowded_runs(cuts: DataFrame) -> DataFrame:
+    """What ``_merge`` returns, for anchors with too many cuts for one task."""
+    schema = "anchor long, digest binary, place int, held binary"
+    whole = cuts.where((F.col("n") > 1) & (F.length("bytes") >= LENGTH))
+    whole = whole.select("anchor", "digest", F.lit(0).alias("run_first"), (F.length("bytes") - LENGTH).alias("run_last"))
+    long = cuts.where(F.length("bytes") >= LENGTH)
+    likely = long.join(_places_shared(long.mapInPandas(_stretches, schema)), ["anchor", "digest"])
+    shared = _places_shared(likely.mapInPandas(_windows, schema))
+    first = F.filter("places", lambda x, i: F.coalesce(F.get("places", i - 1) != x - 1, F.lit(True)))
+    last = F.filter("places", lambda x, i: F.coalesce(F.get("places", i + 1) != x + 1, F.lit(True)))
+    runs = shared.select("anchor", "digest", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("run"))
+    shift = F.col("before") - BEFORE
+    single = cuts.where("n = 1").select("anchor", "digest", "before").join(runs, ["anchor", "digest"])
+    return whole.union(single.select("anchor", "digest", F.col("run.first") + shift, F.col("run.last") + shift))
+
+
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -187,9 +247,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     distinct = cuts.groupBy("anchor", "digest", "before").agg(F.first("bytes").alias("bytes"), F.count("*").alias("n"))
     distinct = written(distinct, "repeat-distinct-cuts")
     parts = 1 + distinct.count() // CUTS_PER_TASK
-    runs = distinct.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInPandas(
+    # At most one anchor for each CROWDED of the cuts.
+    crowded = F.broadcast(written(distinct.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"), "repeat-crowded"))
+    runs = distinct.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInPandas(
         _merge, "anchor long, digest binary, run_first int, run_last int"
     )
+    if not crowded.isEmpty():
+        runs = runs.union(_crowded_runs(distinct.join(crowded, "anchor", "left_semi")))
     spans = cuts.drop("bytes").join(written(runs, "repeat-runs"), ["anchor", "digest"]).select(
         "doc_id",
         F.struct((F.col("first") + F.col("run_first")).alias("begin"), (F.col("first") + F.col("run_last") + LENGTH).alias("end")).alias("run"),

@@ -77,7 +77,7 @@ def test_exact_copies_with_missing_and_repeated_ids(spark):
     assert got == {(1, "a"): 1, (2, "b"): 1, (None, "c"): 1, (3, "d"): 2}
 
 
-def test_repeated_strings(docs, texts):
+def check_repeats(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[s : s + 200] for b in data.values() for s in range(len(b) - 199))
     got = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
@@ -88,6 +88,29 @@ def test_repeated_strings(docs, texts):
                 gone[s : s + 200] = True
         assert (got[i].n_bytes, got[i].n_removed) == (len(b), int(gone.sum()))
         assert got[i].n_spans == int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+    return sum(r.n_removed for r in got.values())
+
+
+def test_repeated_strings(docs, texts):
+    check_repeats(docs, texts)
+
+
+def test_phrase_in_many_surroundings(spark, monkeypatch):
+    """Phrases (made up) of 60 to 230 bytes, each in many texts that differ around it."""
+    rng = random.Random(8)
+    phrases = ["".join(rng.choices("abcdefgh ", k=n)) for n in (60, 150, 195, 203, 230)]
+    around = lambda: "".join(rng.choices("ijklmnop ", k=rng.choice((0, 3, 90, 300))))
+    texts = dict(enumerate(f"{around()}{p}{around()}" for p in phrases for _ in range(40)))
+    merge = repeats._merge
+
+    def merge_few(cuts):
+        if cuts["anchor"].value_counts().max() > 10:
+            raise ValueError("too many cuts of one anchor in a task")
+        return merge(cuts)
+
+    monkeypatch.setattr(repeats, "CROWDED", 10, raising=False)
+    monkeypatch.setattr(repeats, "_merge", merge_few)
+    assert check_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts) > 0
 
 
 def test_packing_holds_every_token_once(docs, texts):
