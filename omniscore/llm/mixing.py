@@ -113,9 +113,14 @@ def _described(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, share: float = 0.8, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` chosen for the target weights, none of them twice."""
-    chosen = mix_sources(_described(docs), TARGETS, share, seed=seed).select("doc_id")
-    return docs.join(chosen.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` chosen for the target weights, none of them twice.
+
+    Rows are told apart by id and text, so those without an id can be chosen too.
+    """
+    row = F.xxhash64("doc_id", "text")
+    chosen = mix_sources(_described(docs.withColumn("doc_id", row)), TARGETS, share, seed=seed)
+    chosen = chosen.select(F.col("doc_id").alias("chosen_row")).distinct()
+    return docs.join(chosen, row == F.col("chosen_row"), "left_semi").select(*docs.columns)
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

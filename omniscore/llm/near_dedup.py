@@ -138,22 +138,30 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(first, n),
+                    batch.column("text_key").slice(first, n),
                     pa.array(np.diff(own)),
                     *map(pa.array, sums),
                     _rows(bands),
                     _rows(sketch),
                 ],
-                ["doc_id", *SHINGLE_SET, "bands", "sketch"],
+                ["doc_id", "text_key", *SHINGLE_SET, "bands", "sketch"],
             )
 
 
+def _text_key(text: Column) -> Column:
+    """Tells the texts under one ``doc_id`` apart."""
+    return F.md5(F.coalesce(text, F.lit("")))
+
+
 def signature_table(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the number and two order-free hashes of its shingles, its band hashes and a
+    """``doc_id``, a key of its text, the number and two order-free hashes of its shingles, its band hashes and a
     few bits of each place of its signature."""
-    text = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    text = docs.select(
+        F.col("doc_id").cast("long"), _text_key(F.col("text")).alias("text_key"), F.coalesce("text", F.lit("")).alias("text")
+    )
     return text.mapInArrow(
         _sign,
-        "doc_id long, n_shingles long, set_hash_1 long, set_hash_2 long, bands array<long>, sketch array<long>",
+        "doc_id long, text_key string, n_shingles long, set_hash_1 long, set_hash_2 long, bands array<long>, sketch array<long>",
     )
 
 
@@ -350,22 +358,19 @@ def _unconnected(members: DataFrame, labels: DataFrame) -> int:
     return int(per_bucket.agg(F.sum(F.col("n") ** 2 - F.col("squares")) / 2).first()[0] or 0)
 
 
-def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Groups of documents linked by shingle similarities of ``least`` or more.
+def _grouped(docs: DataFrame, least: float) -> DataFrame:
+    """What ``near_duplicates`` returns, with the ``text_key`` of each row.
 
-    Returns one row per row of ``docs``: ``doc_id``; ``class_id``, the smallest document with
-    the same shingles and counts; ``component_id``, the smallest document reachable by links;
-    ``kept``, true for that document. A text of fewer than five words is one shingle; a null
-    text or one without words is linked with nothing.
+    Texts with equal shingles are a class. Inside, classes go by numbers of their own, so rows
+    without an id and ids with several texts are compared like all others.
     """
     signed = written(signature_table(docs), "near-signatures")
     worded = signed.where("n_shingles > 0")
-    classes = written(
-        worded.groupBy(*SHINGLE_SET).agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first")).select(
-            *SHINGLE_SET, "first.*"
-        ),
-        "near-classes",
-    )
+    # The smallest id comes first, and rows without one last.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "text_key")
+    first = F.min(F.struct(row.alias("row"), "bands", "sketch")).alias("first")
+    classes = worded.groupBy(*SHINGLE_SET).agg(first).select(*SHINGLE_SET, "first.*")
+    classes = written(classes.withColumn("doc_id", F.monotonically_increasing_id()), "near-classes")
     buckets = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = written(buckets.groupBy("bucket").count().where("count > 1"), "near-buckets")
     together = written(buckets.join(shared, "bucket"), "near-together")
@@ -376,11 +381,12 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     sketches = classes.select("doc_id", "sketch").join(items, "doc_id")
     members = written(together.drop("count").join(sketches, "doc_id"), "near-members")
     items = items.select("doc_id")
-    texts = written(
-        docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-        .join(items, "doc_id").dropDuplicates(["doc_id"]),
-        "near-texts",
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("id"), _text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text")
     )
+    wanted = classes.join(items, "doc_id").select("doc_id", F.col("row.id").alias("row_id"), "row.text_key")
+    same = F.col("id").eqNullSafe(F.col("row_id")) & (F.col("key") == F.col("text_key"))
+    texts = written(rows.join(wanted, same).select("doc_id", "text").dropDuplicates(["doc_id"]), "near-texts")
     few = 2 * members.count()
     labels = items.withColumn("component", F.col("doc_id"))
     links, number, waiting, stuck, last = None, 0, _unconnected(members, labels), False, False
@@ -399,22 +405,47 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         before, waiting = waiting, 0 if last else _unconnected(members, labels)
         stuck = waiting >= before / 2
         number += 1
-    groups = classes.drop("bands", "sketch").withColumnRenamed("doc_id", "class_id")
-    moved = labels.where("component <> doc_id").withColumnRenamed("doc_id", "class_id")
-    groups = groups.join(moved, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
-    own = lambda name: F.coalesce(name, "doc_id")
+    moved = labels.where("component <> doc_id")
+    groups = classes.drop("bands", "sketch").join(moved, "doc_id", "left")
+    groups = written(groups.withColumn("component", F.coalesce("component", "doc_id")).drop("doc_id"), "near-labelled")
+    # Written, so that both sides of the join are shuffled and a large component can be split.
+    firsts = groups.groupBy("component").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    groups = groups.join(written(firsts.drop("n"), "near-firsts"), "component", "left").select(
+        *SHINGLE_SET, "row", F.coalesce("first", "row").alias("first")
+    )
+    alone = F.col("first").isNull()
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))
     return signed.join(written(groups, "near-groups"), SHINGLE_SET, "left").select(
         "doc_id",
-        own("class_id").alias("class_id"),
-        own("component").alias("component_id"),
-        (own("component") == F.col("doc_id")).alias("kept"),
+        "text_key",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("row.id")).alias("class_id"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.id")).alias("component_id"),
+        (alone | is_first).alias("kept"),
     )
 
 
+def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Groups of documents linked by shingle similarities of ``least`` or more.
+
+    Returns one row per row of ``docs``: ``doc_id``; ``class_id``, the smallest document with
+    the same shingles and counts; ``component_id``, the smallest document reachable by links;
+    ``kept``, true for that document. A text of fewer than five words is one shingle; a null
+    text or one without words is linked with nothing. A row without a ``doc_id`` is kept only if
+    its group has none with one; of several texts under the smallest ``doc_id`` one is kept.
+    """
+    return _grouped(docs, least).drop("text_key")
+
+
 def without_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one of smallest id."""
-    dropped = near_duplicates(docs, least).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of near duplicates: the one of smallest id.
+
+    Of a ``doc_id`` with several texts, only the rows with a dropped text go.
+    """
+    dropped = _grouped(docs, least).where(~F.col("kept"))
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_text")).alias("dropped")
+    same = F.col("own.doc_id").eqNullSafe(F.col("dropped.dropped_id"))
+    same &= _text_key(F.col("own.text")) == F.col("dropped.dropped_text")
+    return docs.alias("own").join(dropped, same, "left_anti").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

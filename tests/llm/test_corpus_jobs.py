@@ -159,6 +159,23 @@ def test_near_copies(docs, texts):
     assert got == near_components(texts)
 
 
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    rng = random.Random(6)
+    one, two, three, four = (words(rng, 60) for _ in range(4))
+    rows = [(None, one), (5, one), (6, f"{one} more"), (6, two), (None, three), (None, f"{three} more"), (7, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {(None, 5): 1, (5, 5): 1, (6, 5): 1, (6, 6): 1, (None, None): 2, (7, 7): 1}
+    left = [(r.doc_id, r.text) for r in near_dedup.without_near_copies(docs).collect()]
+    assert len(left) == 4 and {(5, one), (6, two), (7, four)} < set(left)
+
+
+def test_mixture_can_choose_rows_without_an_id(spark):
+    rows = [(None, f"text {i}", "en", "s") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert mixing.mixed(docs, share=0.5).count() == 10
+
+
 def test_altered_copies_just_below_the_threshold(spark, monkeypatch):
     """Most copies of a text (made up) are too far from each other for a link; a few are not."""
     rng = random.Random(5)
