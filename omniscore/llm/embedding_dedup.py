@@ -25,7 +25,7 @@ from omniscore.llm.tables import read_table, written
 from omniscore.operators.components import connected_components
 
 COSINE = 0.98
-SAMPLE = 20_000  # vectors that centres and codes are learned on, the same at every size
+SAMPLE = 20_000  # vectors of each length that centres and codes are learned on, the same at every size
 SUBSPACES = 8
 CODES = 64
 LIST_VECTORS = 1000  # aimed at; the number of lists grows with the table
@@ -152,13 +152,13 @@ def near_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         .withColumn("unit", F.expr(_unit("v"))),
         "embedding-classes",
     )
-    sample = classes.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("unit").toPandas()["unit"]
-    sizes = {len(u) for u in sample}
+    sizes = {r["dimensions"]: r["count"] for r in classes.groupBy(F.size("unit").alias("dimensions")).count().collect()}
     found = None
-    for dimensions in sorted(sizes):  # vectors of different lengths are never compared
+    for dimensions, n in sorted(sizes.items()):  # vectors of different lengths are never compared
         own = classes.where(F.size("unit") == dimensions)
-        lists = int(np.clip(own.count() // LIST_VECTORS, 1, MOST_LISTS))
-        index = Quantiser.learn(np.stack([u for u in sample if len(u) == dimensions]), lists)
+        sample = own.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("unit").toPandas()["unit"]
+        lists = int(np.clip(n // LIST_VECTORS, 1, MOST_LISTS))
+        index = Quantiser.learn(np.stack(sample), lists)
         filed = own.select("label", "vec_id", "unit").mapInPandas(
             _file(index), f"label {dict(vectors.dtypes)['label']}, list int, vec_id long, unit binary, code binary, error double"
         )

@@ -266,6 +266,16 @@ def test_near_embeddings(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(60, 65))
 
 
+def test_near_embeddings_of_a_rare_length(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SAMPLE", 3)
+    rng = np.random.default_rng(4)
+    rows = [(i, x.tolist(), 0) for i, x in enumerate(rng.normal(size=(300, 8)))]
+    rows += [(300, [1.0, 2.0, 3.0], 0), (301, [1.0, 2.0, 3.01], 0)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r for r in embedding_dedup.near_embeddings(vectors).collect()}
+    assert [(got[i].n_links, got[i].component_id) for i in (300, 301)] == [(1, 300), (1, 300)]
+
+
 def test_license_notices(spark):
     texts = ["Some text.\nReleased under the MIT License.\nMore.", "the mit of text", None, "", "Licensed under CC-BY-NC 4.0"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
