@@ -4,11 +4,10 @@ Every window of ``LENGTH`` bytes is anchored at its smallest hashed 32-byte stri
 windows have equal anchors at equal places. Windows whose anchor occurs once are unique.
 Around every other anchor the surrounding bytes, up to all windows that hold it, are cut out.
 
-The cuts that share an anchor come from all shards. Their Burrows-Wheeler orders are merged
-by refining one interleaving: each step takes one more column of bytes and parts the order
-stably by it, and the common length of neighbours follows from that of the step before.
-Neighbours with ``LENGTH`` bytes in common are a repeated interval. No suffix is ever sorted
-anew. Equal cuts are merged first, so a passage in a third of all documents is one cut.
+The cuts that share an anchor come from all over the corpus and are aligned at it. They are
+ordered column by column: each step takes one more column of bytes and parts the order stably by
+it, and the common length of neighbours follows from that of the step before. Neighbours with
+``LENGTH`` bytes in common are a repeated interval. Equal cuts are merged first, so a passage in a third of all documents is one cut.
 
 A phrase shorter than a window can stand in very many different surroundings. The cuts of such an
 anchor are not merged in one task: digests of their windows are counted instead, and only for
