@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from omniscore.operators.lookup import grouped_side
+
 
 def _projection(columns: list[str]) -> list[Column | str]:
     """Top-level columns as they are; ``parent.leaf`` paths rebuilt as a pruned ``parent``
@@ -29,10 +32,34 @@ def documents(catalog: DataFrame, *columns: str) -> DataFrame:
     Project first: the dedup shuffles only the columns a job reads, and a nested path
     such as ``additional.view_count`` keeps just that field of the struct, so the scan
     reads only it. The aggregation is combined map-side, so a document copied into a
-    third of all rows still reaches the shuffle as one row per input split.
+    third of all rows still reaches the shuffle as one row per input split. For documents with
+    all their fields see :func:`whole_documents`.
     """
     cols = list(columns)
     if cols and "_id" not in cols:
         cols = ["_id", *cols]
     df = catalog.select(*_projection(cols)) if cols else catalog
     return df.dropDuplicates(["_id"])
+
+
+def whole_documents(catalog: DataFrame) -> DataFrame:
+    """One row per ``_id`` with all columns, leaving documents without copies where they are.
+
+    The ids held by several rows are found from that column alone. Of each, the row that comes
+    first by file name and place in the file stays; all other documents pass by a look-up in
+    those few ids. The look-up is broadcast while it is small and a join by ``_id`` beyond that.
+    Rows whose place in a file is unknown (other formats than Parquet, or rows made by a plan)
+    are deduplicated by a shuffle.
+    """
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    try:
+        rows = catalog.withColumn("__place", F.struct(path.alias("path"), row.alias("row")))
+    except AnalysisException:
+        return catalog.dropDuplicates(["_id"])
+    repeated = catalog.groupBy("_id").count().where("count > 1").select(F.col("_id").alias("__copied"))
+    repeated = grouped_side(repeated, "repeated-ids")
+    places = rows.select("_id", "__place").join(repeated, F.col("_id").eqNullSafe(F.col("__copied")))
+    first = grouped_side(places.groupBy("__copied").agg(F.min("__place").alias("__first")), "first-copies")
+    found = rows.join(first, F.col("_id").eqNullSafe(F.col("__copied")), "left")
+    kept = found.where(F.col("__first").isNull() | (F.col("__place") == F.col("__first")))
+    return kept.select(*catalog.columns)

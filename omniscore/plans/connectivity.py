@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omniscore.functions import lenient_double
+from omniscore.functions.counts import decimal_number
 from omniscore.operators.dedup import documents
 from omniscore.operators.lookup import grouped_side, latest_per_key, not_null_key
+from omniscore.plans import duck_sql as _q
 from omniscore.plans.patching import latest_connectivity
 from omniscore.schema import KEY
 from omniscore.sources import TableFolder
@@ -22,7 +23,7 @@ SCORE = "ajs_connectivity_score"
 
 def connectivity_scan(connectivity: DataFrame) -> DataFrame:
     """Key and score of every delivered row, columns chosen by name; unusable scores are null."""
-    return connectivity.select("line_no", "accession", "database", lenient_double(SCORE).alias("score"))
+    return connectivity.select("line_no", "accession", "database", decimal_number(SCORE).alias("score"))
 
 
 def catalog_keys(catalog: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def latest_per_key_rows(connectivity: DataFrame) -> DataFrame:
 
 def connectivity_conflicts(connectivity: DataFrame) -> DataFrame:
     """Keys delivered more than once with differing values, and the value that wins."""
-    value = F.coalesce(lenient_double(SCORE), F.lit(0.0))
+    value = F.coalesce(decimal_number(SCORE), F.lit(0.0))
     per_key = (
         connectivity.where(not_null_key(KEY))
         .select(*KEY, "line_no", value.alias("value"))
@@ -92,7 +93,7 @@ def connectivity_delivery_summary(catalog: DataFrame, connectivity: DataFrame) -
     per_file = connectivity.groupBy("file_name").agg(
         F.count("*").alias("n_rows"),
         F.count_if(~not_null_key(KEY)).alias("n_null_key"),
-        F.count_if(lenient_double(SCORE).isNull()).alias("n_bad_score"),
+        F.count_if(decimal_number(SCORE).isNull()).alias("n_bad_score"),
     )
     file_keys = connectivity.where(not_null_key(KEY)).select("file_name", *KEY).distinct()
     marked = file_keys.join(catalog_keys(catalog).withColumn("__hit", F.lit(True)), KEY, "left")
@@ -152,11 +153,11 @@ _NN = "accession IS NOT NULL AND database IS NOT NULL"
 _KEYS = f"ck AS (SELECT DISTINCT accession, database FROM catalog WHERE {_NN})"
 
 CONNECTIVITY_TSV_SCAN_SQL = (
-    "SELECT line_no, accession, database, TRY_CAST(ajs_connectivity_score AS DOUBLE) FROM connectivity_scores"
+    f"SELECT line_no, accession, database, {_q.decimal('ajs_connectivity_score')} FROM connectivity_scores"
 )
 LATEST_CONNECTIVITY_SQL = (
     "SELECT accession, database, max(line_no), "
-    "coalesce(TRY_CAST(arg_max_null(ajs_connectivity_score, line_no) AS DOUBLE), 0.0) / 5.0 "
+    f"coalesce({_q.decimal('arg_max_null(ajs_connectivity_score, line_no)')}, 0.0) / 5.0 "
     f"FROM connectivity_scores WHERE {_NN} GROUP BY accession, database"
 )
 UNMATCHED_CONNECTIVITY_SQL = (
@@ -167,7 +168,7 @@ UNMATCHED_CONNECTIVITY_SQL = (
 )
 CONNECTIVITY_CONFLICTS_SQL = (
     "WITH v AS (SELECT accession, database, line_no, "
-    f"coalesce(TRY_CAST(ajs_connectivity_score AS DOUBLE), 0.0) AS value FROM connectivity_scores WHERE {_NN}) "
+    f"coalesce({_q.decimal('ajs_connectivity_score')}, 0.0) AS value FROM connectivity_scores WHERE {_NN}) "
     "SELECT accession, database, count(*), count(DISTINCT value), arg_max(value, line_no) FROM v "
     "GROUP BY accession, database HAVING count(*) >= 2 AND count(DISTINCT value) >= 2"
 )
@@ -185,7 +186,7 @@ CONNECTIVITY_DELIVERY_SUMMARY_SQL = (
     "SELECT f.file_name, count(*), "
     "(SELECT count(*) FROM fk WHERE fk.file_name = f.file_name), "
     f"count(*) FILTER (WHERE NOT ({_NN})), "
-    "count(*) FILTER (WHERE TRY_CAST(ajs_connectivity_score AS DOUBLE) IS NULL), "
+    f"count(*) FILTER (WHERE {_q.decimal('ajs_connectivity_score')} IS NULL), "
     "(SELECT count(*) FROM fk WHERE fk.file_name = f.file_name AND NOT EXISTS (SELECT 1 FROM ck "
     "WHERE ck.accession = fk.accession AND ck.database = fk.database)) "
     "FROM connectivity_scores f GROUP BY f.file_name"

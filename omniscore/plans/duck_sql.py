@@ -33,6 +33,12 @@ PRIMARY_TYPE = (
 )
 
 
+def decimal(x: str) -> str:
+    """Text as a double if it is a decimal number, else null."""
+    number = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+    return f"CASE WHEN regexp_full_match({x}, '{number}') THEN TRY_CAST({x} AS DOUBLE) END"
+
+
 def clean(x: str) -> str:
     return f"coalesce(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END, 0)"
 

@@ -183,10 +183,11 @@ def score_drift_by_database(catalog: DataFrame) -> DataFrame:
 def write_document_scores(catalog: DataFrame, denominators: DataFrame, out_path: str, inputs: list[str]) -> str:
     """Write one row of five scores per document, partitioned by database.
 
-    Rows are not shuffled by database before the write: each task writes the databases
-    it holds, so a database with a large share of documents is written by many tasks.
+    Rows are dealt by database before the write, in parts of about the advisory partition
+    size: small databases get one file each, and a large one is written by several tasks.
     """
-    return write_table(document_scores(catalog, denominators), out_path, inputs=inputs, partition_by=["database"])
+    scores = document_scores(catalog, denominators).hint("rebalance", "database")
+    return write_table(scores, out_path, inputs=inputs, partition_by=["database"], job="document-scores")
 
 
 # Entry points over a folder of tables -------------------------------------------------

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from omniscore import __version__
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
@@ -79,10 +81,10 @@ def _names(spark: SparkSession, path: str) -> list[str]:
 INPUTS_MARK = "_inputs-"
 
 
-def _inputs_mark(df: DataFrame, inputs: list[str]) -> str:
-    """Name of the empty file that tells what a table was made from: its columns, and the
-    path, size and time of change of each input."""
-    made_from = [df.schema.simpleString()]
+def _inputs_mark(df: DataFrame, inputs: list[str], job: str) -> str:
+    """Name of the empty file that tells how a table was made: the library's version, the job with
+    its settings, the columns, and the path, size and time of change of each input."""
+    made_from = [__version__, job, df.schema.simpleString()]
     for path in sorted(inputs):
         p, files = _path_and_files(df.sparkSession, path)
         for f in files.globStatus(p) or []:
@@ -96,16 +98,17 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def already_written(df: DataFrame, path: str, inputs: list[str]) -> bool:
-    """True when ``path`` holds a finished table with the columns of ``df`` from the same inputs.
+def already_written(df: DataFrame, path: str, inputs: list[str], job: str) -> bool:
+    """True when ``path`` holds a finished table that the same ``job`` made from the same inputs.
 
-    Raises when it holds any other finished table, so new rows are never silently ignored.
+    Raises when it holds any other finished table, so new rows are never silently ignored. That
+    is always so without a name of the job or without inputs.
     """
     if not is_committed(df.sparkSession, path):
         return False
     marks = [n for n in _names(df.sparkSession, path) if n.startswith(INPUTS_MARK)]
-    if not inputs or marks != [_inputs_mark(df, inputs)]:
-        raise FileExistsError(f"{path!r} already holds a table that was made from other inputs; write to a new path")
+    if not (inputs and job) or marks != [_inputs_mark(df, inputs, job)]:
+        raise FileExistsError(f"{path!r} already holds a table that was made in another way; write to a new path")
     return True
 
 
@@ -115,13 +118,15 @@ def write_table(
     inputs: list[str] = (),
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
+    job: str = "",
 ) -> str:
     """Write ``df`` as a new table at ``path`` and return the path.
 
     * A target that equals, contains or sits inside an input path is refused.
-    * A target that already holds a finished table from the same, unchanged ``inputs`` is left
-      as it is: the jobs are deterministic, so writing it again yields the same table. Any
-      other finished table at the target is an error.
+    * A target that already holds a finished table which the same ``job`` made from the same,
+      unchanged ``inputs`` is left as it is: writing it again would yield the same table. Any
+      other finished table at the target is an error. ``job`` names what ``df`` is, with all
+      settings that decide its rows; leave it out when these cannot be told.
     * A target that holds only what a stopped run left before its commit is written to; Spark
       clears its ``_temporary`` folder when the new run commits.
     * Otherwise the write fails if anything is at the target, so files of a half-finished
@@ -133,13 +138,13 @@ def write_table(
     if _overlaps(path, list(inputs)):
         raise ValueError(f"refusing to write {path!r}: it overlaps an input of the same job")
     spark = df.sparkSession
-    if already_written(df, path, inputs):
+    if already_written(df, path, inputs, job):
         return path
     unfinished = all(n == "_temporary" or n.startswith(INPUTS_MARK) for n in _names(spark, path))
     if not unfinished:
         raise FileExistsError(f"{path!r} holds files of an unfinished commit or of something else; write to a new path")
     if inputs:
-        mark, files = _path_and_files(spark, f"{path.rstrip('/')}/{_inputs_mark(df, inputs)}")
+        mark, files = _path_and_files(spark, f"{path.rstrip('/')}/{_inputs_mark(df, inputs, job)}")
         files.create(mark, True).close()
     writer = df.write.format(fmt).mode("append")
     if partition_by:

@@ -91,11 +91,14 @@ def test_finished_table_is_kept_only_for_the_same_inputs(spark, scratch):
     source, target = os.path.join(scratch, "rows"), os.path.join(scratch, "copy")
     spark.range(3).write.parquet(source)
     for _ in range(2):
-        write_table(spark.read.parquet(source), target, inputs=[source])
+        write_table(spark.read.parquet(source), target, inputs=[source], job="copy")
     assert spark.read.parquet(target).count() == 3
+    for other in ("", "other rows"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.read.parquet(source).where("id > 1"), target, inputs=[source], job=other)
     spark.range(100).write.mode("append").parquet(source)
     with pytest.raises(FileExistsError):
-        write_table(spark.read.parquet(source), target, inputs=[source])
+        write_table(spark.read.parquet(source), target, inputs=[source], job="copy")
     with pytest.raises(FileExistsError):
         write_table(spark.range(100), target)
 
@@ -126,3 +129,12 @@ def test_only_single_json_objects_are_parsed(spark):
     classified = classify_lines(spark.createDataFrame(rows, "line_id long, file_name string, line_no long, doc string"))
     assert {r["doc"]: r["status"] for r in classified.collect()} == lines
     assert [r["_id"] for r in to_catalog(classified).orderBy("line_id").collect()] == ["1", None, "2"]
+
+
+def test_only_decimal_texts_are_scores(spark):
+    # Scores made up for the test; all but the first two are no decimal numbers.
+    texts = ["10", "2.5e1", "12d", "NaN", "Infinity", "NA", None]
+    rows = [("A", str(i), s, i) for i, s in enumerate(texts)]
+    delivered = spark.createDataFrame(rows, "accession string, database string, ajs_connectivity_score string, line_no long")
+    got = {int(r.database): r.value for r in latest_connectivity(delivered).collect()}
+    assert got == {0: 2.0, 1: 5.0, 2: 0.0, 3: 0.0, 4: 0.0, 5: 0.0, 6: 0.0}
