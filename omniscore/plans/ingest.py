@@ -7,13 +7,13 @@ two tables together always hold every line read.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniscore.operators.bounds import Bounds
 from omniscore.plans.scoring import _scoring_fields, metric_documents, score_flattened
 from omniscore.sinks import new_run_folder, write_table
+from omniscore.sinks.snapshot import stored
 from omniscore.sources import TableFolder
 from omniscore.sources.json_export import classify_lines, quarantine, to_catalog
 
@@ -40,15 +40,11 @@ def ingest_export(spark: SparkSession, export_path: str, out_dir: str, fmt: str
     Raises if the written tables do not add up to the lines read.
     """
     export = spark.read.format(fmt).load(export_path)
-    # Both tables come from the same parse; keeping it on executor disk parses each line
-    # once. A lost block is parsed again from the export, which gives the same rows.
-    classified = classify_lines(export).persist(StorageLevel.DISK_ONLY)
     docs_path, quarantine_path = f"{out_dir}/catalog", f"{out_dir}/quarantine"
-    try:
-        write_table(to_catalog(classified), docs_path, inputs=[export_path])
-        write_table(quarantine(classified), quarantine_path, inputs=[export_path])
-    finally:
-        classified.unpersist()
+    # Both tables come from one parse of the export.
+    with stored(classify_lines(export), "parsed-export") as classified:
+        write_table(to_catalog(classified), docs_path, inputs=[export_path], job="export-documents")
+        write_table(quarantine(classified), quarantine_path, inputs=[export_path], job="export-quarantine")
     n_lines = export.count()
     n_out = spark.read.parquet(docs_path).count() + spark.read.parquet(quarantine_path).count()
     if n_out != n_lines:

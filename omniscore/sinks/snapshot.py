@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,21 @@ def written_once(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` kept in a folder of its own under the checkpoint root for the length of a block.
+
+    The block must finish all work on it; the folder, made here, is removed at its end.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        made, files = _path_and_files(df.sparkSession, path)
+        files.delete(made, True)
+
+
 def _norm(p: str) -> str:
     for prefix in ("file://", "file:"):
         if p.startswith(prefix):

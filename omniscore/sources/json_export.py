@@ -32,7 +32,7 @@ PARSE_SCHEMA = T.StructType(
 _OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
-def _unwrap(raw: Column) -> Column:
+def unwrap(raw: Column) -> Column:
     """Text of a possibly wrapped value: ``{"$oid": "x"}`` or ``{"$numberLong": "7"}`` give the
     inner text; a bare ``NaN`` (written back quoted) loses its quotes."""
     inner = F.try_element_at(F.map_values(F.from_json(raw, T.MapType(T.StringType(), T.StringType()))), F.lit(1))
@@ -64,10 +64,10 @@ def classify_lines(export: DataFrame) -> DataFrame:
 def to_catalog(classified: DataFrame) -> DataFrame:
     """The parsed lines as catalog documents (catalog columns, typed), plus ``line_id``."""
     j = F.col("j")
-    scores = F.struct(*[_unwrap(j["scores"][f]).try_cast("double").alias(f) for f in SCORE_FIELDS])
+    scores = F.struct(*[unwrap(j["scores"][f]).try_cast("double").alias(f) for f in SCORE_FIELDS])
     docs = classified.where(F.col("status") == "parsed").select(
         "line_id",
-        _unwrap(j["_id"]).alias("_id"),
+        unwrap(j["_id"]).alias("_id"),
         j["accession"].alias("accession"),
         j["database"].alias("database"),
         j["name"].alias("name"),

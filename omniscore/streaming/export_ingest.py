@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from omniscore.plans.ingest import ingest_summary
 from omniscore.schema import CATALOG_SCHEMA
 from omniscore.sinks import new_run_folder, write_table
+from omniscore.sinks.snapshot import stored
 from omniscore.sources import TableFolder
 from omniscore.sources.json_export import classify_lines, quarantine, to_catalog
 from omniscore.streaming.snapshots import read_batches, run_to_end
@@ -47,7 +47,7 @@ def start_export_ingest(
     """Start the stream: each micro-batch's lines are parsed once and split into parsed
     documents under ``catalog_out`` and unparseable lines under ``quarantine_out``.
 
-    The parsed batch is kept on executor disk while both tables are written, each into
+    The parsed batch is kept in a folder of its own while both tables are written, each into
     its batch's own attempt folder; ``read_batches`` reads one committed attempt per
     batch, so a retried batch never duplicates a line. Progress is kept under
     ``checkpoint``, so a restart neither skips nor repeats a file.
@@ -55,13 +55,10 @@ def start_export_ingest(
     lines = classify_lines(export_stream(spark, export_path, max_files_per_trigger=max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist(StorageLevel.DISK_ONLY)
         attempt = uuid.uuid4().hex
-        try:
+        with stored(batch, "parsed-lines") as parsed:
             write_table(to_catalog(parsed), f"{catalog_out}/batch_id={batch_id}/attempt={attempt}")
             write_table(quarantine(parsed), f"{quarantine_out}/batch_id={batch_id}/attempt={attempt}")
-        finally:
-            parsed.unpersist()
 
     w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return (w.trigger(availableNow=True) if available_now else w).start()
