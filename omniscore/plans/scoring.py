@@ -148,6 +148,11 @@ def document_score_columns(denominator: Column, bounds: Bounds) -> list[Column]:
 
 def document_scores(catalog: DataFrame, denominators: DataFrame, bounds: Bounds | None = None) -> DataFrame:
     """One row of five scores per document, from the last element of each count array."""
+    return typed_document_scores(catalog, denominators, bounds).drop("primary_type")
+
+
+def typed_document_scores(catalog: DataFrame, denominators: DataFrame, bounds: Bounds | None = None) -> DataFrame:
+    """:func:`document_scores` with each document's ``primary_type``."""
     bounds = bounds or Bounds.of(catalog)
     # Copies share every field, so the last count elements and the primary type are
     # taken before the dedup, which then shuffles six strings instead of six arrays.
@@ -160,7 +165,8 @@ def document_scores(catalog: DataFrame, denominators: DataFrame, bounds: Bounds
     )
     docs = lookup_denominator(documents(slim), denominator_lookup(denominators))
     counts = [F.col(f) for f in COUNT_FIELDS]
-    return docs.select("_id", "accession", "database", *score_columns(*counts, F.col("denominator"), bounds))
+    scores = score_columns(*counts, F.col("denominator"), bounds)
+    return docs.select("_id", "accession", "database", *scores, "primary_type")
 
 
 def impact_scores_from_paths(
