@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from omniscore.functions import domain_count, domain_name
 from omniscore.operators.dedup import documents
-from omniscore.operators.flatten import ANNOTATION_ARRAYS, REPORT_ARRAYS, flatten
+from omniscore.operators.flatten import ANNOTATION_ARRAYS, REPORT_ARRAYS, flatten, row_multiplicity
+from omniscore.operators.lookup import broadcast_if_small
 from omniscore.plans import duck_sql as _q
 from omniscore.plans.scoring import metric_documents
-from omniscore.schema import ALLOWED_DOMAINS
-from omniscore.sinks import new_run_folder, write_report
+from omniscore.schema import ALLOWED_DOMAINS, KEY
+from omniscore.sinks import new_run_folder, read_report, write_report
+from omniscore.sinks.snapshot import written_once
 from omniscore.sources import TableFolder
 
 # The 16 key columns of a domain report row.
@@ -180,27 +182,56 @@ def domain_report_export(
 ) -> tuple[str, int]:
     """Write the allow-listed report with a header and return its path and row count.
 
-    The rows are counted while they are written, not by a second run of the plan.
+    The rows are counted while they are written, not by a second run of the plan. A report
+    at the same path is replaced.
     """
     report = wide_domain_report(catalog, allowed)
     obs = Observation("report")
-    write_report(report.observe(obs, F.count(F.lit(1)).alias("rows")), out_path, single_file=single_file)
+    write_report(report.observe(obs, F.count(F.lit(1)).alias("rows")), out_path, single_file=single_file, replace=True)
     return out_path, obs.get["rows"]
 
 
 def report_row_counts(catalog: DataFrame, allowed: list[str] = ALLOWED_DOMAINS) -> DataFrame:
     """Row counts along the report: flattened rows, allowed rows, report rows with and
-    without the allow-list. One grouping serves both group counts."""
-    rows = report_rows(catalog).withColumn("__allowed", F.col("finalDomain").isin(allowed))
-    groups = rows.groupBy(*REPORT_KEYS).agg(
-        F.count("*").alias("n"), F.count_if(F.coalesce("__allowed", F.lit(False))).alias("a")
+    without the allow-list.
+
+    A document's rows are the product of its arrays' lengths, and its groups that of their
+    distinct elements. Only documents that share their key, and so may share groups, are
+    flattened.
+    """
+    others = [a for a in REPORT_ARRAYS if a[0] != "search_domains"]
+    tokens = F.filter("additional.search_domains", lambda t: domain_name(t).isin(allowed))
+    n_allowed = F.coalesce(F.size(tokens), F.lit(0))
+    rows = row_multiplicity([src for src, _ in others])
+    distinct = F.struct(*[F.array_distinct(f"additional.{src}").alias(src) for src, _ in others]).alias("additional")
+    docs = catalog.select("_id", *KEY, row_multiplicity(["search_domains"]).alias("tokens"), n_allowed.alias("allowed"), rows.alias("rows"), distinct)
+    groups = row_multiplicity([src for src, _ in others])
+    sized = documents(docs.select("_id", *KEY, "tokens", "allowed", "rows", groups.alias("groups")))
+
+    total = lambda c: F.sum(c).cast("long")
+    per_key = sized.groupBy(*KEY).agg(
+        F.count("*").alias("documents"),
+        total(F.col("tokens") * F.col("rows")).alias("flattened_rows"),
+        total(F.col("allowed") * F.col("rows")).alias("allowed_rows"),
+        total(F.when(F.col("allowed") > 0, F.col("groups")).otherwise(0)).alias("report_rows"),
+        total("groups").alias("unfiltered_report_rows"),
     )
-    return groups.agg(
-        F.sum("n").alias("flattened_rows"),
-        F.sum("a").alias("allowed_rows"),
-        F.count_if(F.col("a") > 0).alias("report_rows"),
-        F.count("*").alias("unfiltered_report_rows"),
+    per_key = written_once(per_key, "report-keys")
+    alone = F.col("documents") == 1
+    counted = per_key.select(
+        "flattened_rows",
+        "allowed_rows",
+        F.when(alone, F.col("report_rows")).otherwise(0).alias("report_rows"),
+        F.when(alone, F.col("unfiltered_report_rows")).otherwise(0).alias("unfiltered_report_rows"),
     )
+    shared = broadcast_if_small(per_key.where(~alone).select(*[F.col(k).alias(f"__{k}") for k in KEY]))
+    same_key = F.col(KEY[0]).eqNullSafe(F.col(f"__{KEY[0]}")) & F.col(KEY[1]).eqNullSafe(F.col(f"__{KEY[1]}"))
+    sharing = documents(docs.join(shared, same_key, "left_semi").select("_id", *KEY, "allowed", "additional"))
+    met = flatten(sharing, others, keep=[*KEY, "allowed"]).groupBy(*REPORT_KEYS).agg(F.max("allowed").alias("allowed"))
+    none = F.lit(0).cast("long")
+    met = met.select(none.alias("flattened_rows"), none.alias("allowed_rows"), (F.col("allowed") > 0).cast("long").alias("report_rows"), F.lit(1).cast("long").alias("unfiltered_report_rows"))
+    counted = counted.unionByName(met)
+    return counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted.columns])
 
 
 # Entry points over a folder of tables -------------------------------------------------
@@ -244,11 +275,10 @@ def domain_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def domain_report_export_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the allow-listed domain report as CSV and return the written rows."""
     t = TableFolder(spark, tables_dir)
-    out = out_path or new_run_folder(spark, "domain_report_export")
-    domain_report_export(t.catalog(), out)
+    out, _ = domain_report_export(t.catalog(), out_path or new_run_folder(spark, "domain_report_export"))
     keys = ", ".join(f"`{k}` string" for k in REPORT_KEYS)
     totals = ", ".join(f"`{domain_column(d)}` double" for d in sorted(ALLOWED_DOMAINS))
-    return spark.read.schema(f"{keys}, {totals}").option("header", "true").csv(out)
+    return read_report(spark, out, f"{keys}, {totals}")
 
 
 def report_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,26 +170,64 @@ def write_table(
     return path
 
 
+EDITION = "edition="
+
+# Quotes are doubled inside quoted text, so line breaks, quotes, separators and backslashes stay.
+# Spaces around a value are part of it.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_report(
     df: DataFrame,
     path: str,
     fmt: str = "csv",
     single_file: bool = False,
     inputs: list[str] = (),
+    replace: bool = False,
 ) -> str:
     """Write a report with a header row.
 
     ``single_file`` moves the finished rows into one task right before the write
     (``repartition(1)`` keeps the aggregation above it parallel); leave it off for large
     reports, which are then written by many tasks.
+
+    With ``replace`` the report becomes a new numbered edition below ``path``, and
+    :func:`read_report` takes the newest finished one. So readers always see a whole report, and
+    the earlier one stays until somebody clears it away.
     """
     if single_file:
         df = df.repartition(1)
     if _overlaps(path, list(inputs)):
         raise ValueError(f"refusing to write {path!r}: it overlaps an input of the same job")
+    target = path
+    if replace:
+        names = _names(df.sparkSession, path)
+        if any(not n.startswith((EDITION, ".", "_")) for n in names):
+            raise FileExistsError(f"{path!r} holds something else than editions of a report")
+        newest = max((int(n.removeprefix(EDITION)) for n in names if n.startswith(EDITION)), default=0)
+        target = f"{path.rstrip('/')}/{EDITION}{newest + 1}"
     writer = df.write.format(fmt).mode("errorifexists")
     if fmt == "csv":
-        # Spaces around a value are part of it.
-        writer = writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.save(path)
+        writer = writer.options(**{k: v for k, v in _CSV.items() if k != "multiLine"})
+    writer.save(target)
     return path
+
+
+def read_report(spark: SparkSession, path: str, schema: str, fmt: str = "csv") -> DataFrame:
+    """The report at ``path``, or its newest finished edition, with all text as it was written.
+
+    A null and an empty text both read as null.
+    """
+    editions = [int(n.removeprefix(EDITION)) for n in _names(spark, path) if n.startswith(EDITION)]
+    finished = [e for e in editions if is_committed(spark, f"{path.rstrip('/')}/{EDITION}{e}")]
+    if editions and not finished:
+        raise FileNotFoundError(f"no finished report at {path!r}")
+    if finished:
+        path = f"{path.rstrip('/')}/{EDITION}{max(finished)}"
+    return spark.read.format(fmt).schema(schema).options(**(_CSV if fmt == "csv" else {})).load(path)

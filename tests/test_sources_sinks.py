@@ -8,7 +8,7 @@ import pytest
 
 from omniscore.plans import scoring
 from omniscore.plans.patching import latest_connectivity
-from omniscore.sinks import write_report, write_table
+from omniscore.sinks import read_report, write_report, write_table
 from omniscore.sources import read_catalog, read_connectivity, read_denominators
 from omniscore.sources.json_export import classify_lines, to_catalog
 from omniscore.streaming.snapshots import read_latest
@@ -138,3 +138,15 @@ def test_only_decimal_texts_are_scores(spark):
     delivered = spark.createDataFrame(rows, "accession string, database string, ajs_connectivity_score string, line_no long")
     got = {int(r.database): r.value for r in latest_connectivity(delivered).collect()}
     assert got == {0: 2.0, 1: 5.0, 2: 0.0, 3: 0.0, 4: 0.0, 5: 0.0, 6: 0.0}
+
+
+def test_reports_keep_any_text_and_replace_earlier_ones(spark, scratch):
+    target = os.path.join(scratch, "editions")
+    odd = ["a\nb", "a\r\nb", 'say "x"', "a,b", "back\\", '\\"', " a ", None, "#c", "ü\t"]
+    schema = "n int, x string, y double"
+    write_report(spark.createDataFrame([(0, "old", 1.0)], schema), target, replace=True)
+    write_report(spark.createDataFrame([(i, x, i / 3) for i, x in enumerate(odd)], schema), target, replace=True)
+    got = read_report(spark, target, schema).orderBy("n").collect()
+    assert [tuple(r) for r in got] == [(i, x, i / 3) for i, x in enumerate(odd)]
+    with pytest.raises(FileExistsError):
+        write_report(spark.range(1), os.path.join(target, "edition=1"), replace=True)
