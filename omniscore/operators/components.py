@@ -16,7 +16,7 @@ instead of shuffled.
 The edge list is written once and each round's labels are written as tables under the
 session's checkpoint folder, so the plan of a round never grows with the number of
 rounds, each round is computed exactly once, and a lost executor only recomputes part
-of the current round.
+of the current round. A round's tables are removed once the next ones are written.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from omniscore.sinks.snapshot import new_run_folder
+from omniscore.sinks.snapshot import new_run_folder, remove_made
 
 # A frontier of changed items or keys up to this many rows (two ids each, some 20 MB)
 # is broadcast to the edge scan; a larger one is joined by shuffle.
@@ -60,7 +60,8 @@ def connected_components(
     pairs. Returns ``item, component``. ``work_dir`` holds the per-round tables (a new
     folder under the checkpoint folder by default). Every round lowers a label or is the last.
     """
-    root = work_dir or new_run_folder(items.sparkSession, "components")
+    spark = items.sparkSession
+    root = work_dir or new_run_folder(spark, "components")
     edges, _ = _materialize(edges.select("item", "key"), f"{root}/edges")
     # Round 0: every item is its own label, so a key's label is its smallest item.
     labels = items.select("item", F.col("item").alias("label"))
@@ -86,7 +87,12 @@ def connected_components(
         )
         step, n_moved = _materialize(step, f"{root}/labels-{i}", "moved")
         labels = step.drop("moved")
+        remove_made(spark, f"{root}/offers-{i}")
+        if i > 1:
+            remove_made(spark, f"{root}/labels-{i - 1}")
         if n_moved == 0:
+            remove_made(spark, f"{root}/keys-{i - 1}")
+            remove_made(spark, f"{root}/edges")
             return labels.withColumnRenamed("label", "component")
         moved = _frontier(step.where("moved").select("item", "label"), n_moved)
         lowered = edges.join(moved, "item").groupBy("key").agg(F.min("label").alias("lower"))
@@ -96,5 +102,6 @@ def connected_components(
             F.coalesce(F.col("lower") < F.col("label"), F.lit(False)).alias("changed"),
         )
         key_step, n_changed = _materialize(key_step, f"{root}/keys-{i}", "changed")
+        remove_made(spark, f"{root}/keys-{i - 1}")
         keys = key_step.drop("changed")
         changed_keys = key_step.where("changed").drop("changed")

@@ -60,8 +60,13 @@ def stored(df: DataFrame, job: str) -> Iterator[DataFrame]:
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
-        made, files = _path_and_files(df.sparkSession, path)
-        files.delete(made, True)
+        remove_made(df.sparkSession, path)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a table that the calling job itself wrote to a folder of its own."""
+    made, files = _path_and_files(spark, path)
+    files.delete(made, True)
 
 
 def _norm(p: str) -> str:

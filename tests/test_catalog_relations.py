@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from omniscore.operators.components import connected_components
 from omniscore.operators.running import running_totals
 from omniscore.plans import percentiles, related, vocabulary
 from omniscore.schema import METRICS
@@ -63,6 +64,14 @@ def test_running_totals_of_a_large_group(spark):
     assert {(r.g, r.v): r.running for r in got} == expected and all(r.total == totals[r.g] for r in got)
 
 
+def test_components_leave_only_their_result(spark, scratch):
+    root = os.path.join(scratch, "component-rounds")
+    edges = spark.createDataFrame([(i, i // 2 * 2 + k) for i in range(40) for k in (0, 2)], "item int, key int")
+    found = connected_components(edges.select("item").distinct(), edges, root)
+    assert {r.component for r in found.collect()} == {0}
+    assert len(os.listdir(root)) == 1
+
+
 def check_related(spark, path, tolerance=related.TOLERANCE):
     catalog = spark.read.parquet(path)
     ids = {r._id: {i for i in r.ids if i is not None} for r in related.linked_documents(catalog).collect()}
