@@ -26,7 +26,6 @@ from omniscore.llm.tables import read_table
 TRIPLES = 1 << 16
 SWITCH_PENALTY = 12.0
 UNDETERMINED = "und"
-SLICE = 8 << 20
 # Scripts by the words for them in the names of their letters. All other letters share one more.
 SCRIPTS = {
     "latin": ["LATIN"],
@@ -168,19 +167,23 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     return label
 
 
-def _label(model: LanguageModel, penalty: float) -> Callable[[pa.Array], Iterator[tuple]]:
-    def spans_of(labels: np.ndarray) -> list[dict]:
-        cuts = np.flatnonzero(np.diff(labels)) + 1
-        ends = [0, *cuts.tolist(), len(labels)]
-        return [
-            {"lang": model.languages[labels[a]], "first_word": a, "words": b - a}
-            for a, b in zip(ends[:-1], ends[1:], strict=True)
-        ]
+def _spans(languages: list[str], labels: np.ndarray) -> list[dict]:
+    if not len(labels):
+        return []
+    ends = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
+    return [
+        {"lang": languages[labels[a]], "first_word": a, "words": b - a} for a, b in zip(ends[:-1], ends[1:], strict=True)
+    ]
 
-    def label(texts: pa.Array) -> Iterator[tuple[str, float, list[dict]]]:
-        for first, last, data, bounds in text_slices(texts, SLICE):
+
+def _label(model: LanguageModel, penalty: float) -> Callable[[pa.Array], Iterator[tuple[str, float, np.ndarray]]]:
+    """A function that yields each text's language, its share, and the language number of each word."""
+    nothing = np.empty(0, np.int16)
+
+    def label(texts: pa.Array) -> Iterator[tuple[str, float, np.ndarray]]:
+        for first, last, data, bounds in text_slices(texts):
             if len(data) == 0 or not model.languages:
-                yield from [(UNDETERMINED, 0.0, [])] * (last - first)
+                yield from [(UNDETERMINED, 0.0, nothing)] * (last - first)
                 continue
             code, starts, own = _word_triples(data, bounds)
             n = len(model.languages)
@@ -196,10 +199,10 @@ def _label(model: LanguageModel, penalty: float) -> Callable[[pa.Array], Iterato
                 a, b = own[row], own[row + 1]
                 lettered = labels[a:b][scripts[a:b] > 0] if b > a else ()
                 if not len(lettered):
-                    yield UNDETERMINED, 0.0, []
+                    yield UNDETERMINED, 0.0, nothing
                     continue
                 words = np.bincount(lettered, minlength=n)
-                yield model.languages[words.argmax()], float(words.max() / words.sum()), spans_of(labels[a:b])
+                yield model.languages[words.argmax()], float(words.max() / words.sum()), labels[a:b]
 
     return label
 
@@ -218,7 +221,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
     @F.pandas_udf(f"lang string, score double, spans {SPANS}")
     def language(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(label(pa.array(texts, pa.string()))), columns=["lang", "score", "spans"])
+        found = [(lang, score, _spans(model.languages, own)) for lang, score, own in label(pa.array(texts, pa.string()))]
+        return pd.DataFrame(found, columns=["lang", "score", "spans"])
 
     return docs.withColumn("language", language(F.col("text")))
 
@@ -231,8 +235,13 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs.withColumn("text", F.col("text")), model)
-    return found.where(F.col("language.lang") != UNDETERMINED).select(*docs.columns)
+    label = _label(model, SWITCH_PENALTY)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([lang != UNDETERMINED for lang, _, _ in label(pa.array(texts, pa.string()))], dtype=bool)
+
+    return docs.where(known("text"))
 
 
 def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
