@@ -10,7 +10,7 @@ import pytest
 
 from omniscore.operators.components import connected_components
 from omniscore.operators.running import running_totals
-from omniscore.plans import percentiles, related, vocabulary
+from omniscore.plans import associations, consolidation, percentiles, related, vocabulary
 from omniscore.schema import METRICS
 from tests.compare import check_against_sql
 
@@ -114,3 +114,44 @@ def test_an_id_of_a_third_of_all_documents(spark, scratch):
     holders = check_related(spark, path)
     assert len(holders["everywhere"]) == 500
     assert related.telling_ids(spark.read.parquet(path)).where("key = 'everywhere'").count() == 0
+
+
+def test_consolidated_keys_match_their_sql(spark, sf01):
+    check_against_sql(consolidation.consolidate_catalog_keys_job(spark, sf01), consolidation.CONSOLIDATE_CATALOG_KEYS_SQL, sf01)
+
+
+def test_consolidation_takes_the_newest_value_of_each_field(spark, scratch):
+    root = os.path.join(scratch, "consolidation")
+    schema = "_id string, accession string, database string, name string, additional struct<a:array<string>,b:string>, extra double"
+    rows = [
+        ("1", "A", "x", "first", (["1"], "b1"), 1.0),
+        ("2", "A", "x", "second", ([], None), float("nan")),
+        ("3", "A", "x", None, None, None),
+        ("3", "A", "x", None, None, None),
+        ("4", "A", "X", "other", None, None),
+        ("5", None, "x", "no key", None, None),
+        ("6", None, "x", "no key", None, None),
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/catalog")
+    out = consolidation.consolidated_snapshot(spark, f"{root}/catalog", f"{root}/new")
+    docs = {r._id: r for r in spark.read.parquet(out.catalog).collect()}
+    assert set(docs) == {"3", "4", "5", "6"} and docs["4"].additional is None
+    merged = docs["3"]
+    assert (merged.name, merged.additional.a, merged.additional.b) == ("second", [], "b1") and merged.extra != merged.extra
+    assert {tuple(r) for r in spark.read.parquet(out.replaced).collect()} == {("1", "3"), ("2", "3")}
+    again = consolidation.consolidated_snapshot(spark, out.catalog, f"{root}/again")
+    assert spark.read.parquet(again.replaced).count() == 0 and spark.read.parquet(again.catalog).count() == 4
+
+
+def test_associations_match_their_sql(spark, sf01):
+    found = associations.disease_xref_associations_job(spark, sf01)
+    check_against_sql(found, associations.DISEASE_XREF_ASSOCIATIONS_SQL, sf01)
+
+
+def test_associations_ignore_case_spaces_and_unicode_form(spark):
+    # Made up: three spellings of one disease, always with the same gene.
+    rows = [(str(i), ([d],), (["g"], None)) for i, d in enumerate(["Sj\u00f6gren ", "sjo\u0308gren", " SJ\u00d6GREN"])]
+    rows += [(str(i), (["flu", None, " "],), ([f"h{i % 4}"], ["h"])) for i in range(3, 20)]
+    schema = "_id string, additional struct<disease:array<string>>, crossReferences struct<ensembl:array<string>,uniprot:array<string>>"
+    found = associations.disease_associations(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.n_both, r.n_disease, r.n_id) for r in found if r.disease == "sj\u00f6gren"] == [(3, 3, 3)]
