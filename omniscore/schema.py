@@ -59,7 +59,7 @@ CATALOG_SCHEMA = T.StructType(
 # Connectivity deliveries are read as text and cast by name.
 CONNECTIVITY_COLUMNS = ["accession", "database", "ajs_connectivity_score"]
 
-# The 27 search domains kept by the domain report's allow-list, as delivered.
+# The 27 search domains kept by the domain report's allow-list, sorted by name.
 ALLOWED_DOMAINS = [
     "accession", "citations", "coding", "database", "disease", "ec-code", "ensembl", "go",
     "intact", "kegg.compound", "kegg.genes", "kegg.glycan", "kegg.pathway", "kegg.reaction",
