@@ -24,6 +24,10 @@ ROUND_BITS = 3  # eight runs meet in each merge
 KEY = ["text_sha256", "n_bytes", "second_hash"]
 
 
+# The id that stays only where no row has one.
+LAST_TO_KEEP = {"min": (1 << 63) - 1, "max": -(1 << 63)}
+
+
 def digests(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the digest columns of every text; null counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -44,7 +48,7 @@ def _merge_sorted(keep: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
         for batch in batches:
             if waiting is not None:
                 batch = pd.concat([waiting, batch], ignore_index=True)
-            merged = batch.groupby(by, sort=False, as_index=False).agg({"keep_id": keep, "copies": "sum"})
+            merged = batch.groupby(by, sort=False, as_index=False).agg({"keep_id": keep, "with_id": "sum", "copies": "sum"})
             waiting = merged.tail(1)
             yield merged.iloc[:-1]
         if waiting is not None:
@@ -56,11 +60,13 @@ def _merge_sorted(keep: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
 def merge_runs(table: DataFrame, keep: str = "min") -> DataFrame:
     """One row per distinct text of a ``digests`` table: its key, ``keep_id`` and ``copies``."""
     merge = _merge_sorted(keep)
-    schema = "run int, text_sha256 string, n_bytes long, second_hash long, keep_id long, copies long"
+    schema = "run int, text_sha256 string, n_bytes long, second_hash long, keep_id long, with_id long, copies long"
     runs = table.select(
         F.expr(f"spark_partition_id() % {1 << RUN_BITS}").cast("int").alias("run"),
         *KEY,
-        F.col("doc_id").cast("long").alias("keep_id"),
+        # A column with nulls would reach pandas as floats, which large ids do not fit.
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_TO_KEEP[keep])).alias("keep_id"),
+        F.col("doc_id").isNotNull().cast("long").alias("with_id"),
         F.lit(1).cast("long").alias("copies"),
     )
     runs = runs.sortWithinPartitions("run", *KEY).mapInPandas(merge, schema)
@@ -68,7 +74,7 @@ def merge_runs(table: DataFrame, keep: str = "min") -> DataFrame:
         runs = runs.withColumn("run", F.shiftright("run", ROUND_BITS))
         runs = runs.repartition("run", "text_sha256").sortWithinPartitions("run", *KEY)
         runs = runs.mapInPandas(merge, schema)
-    return runs.drop("run")
+    return runs.withColumn("keep_id", F.when(F.col("with_id") > 0, F.col("keep_id"))).drop("run", "with_id")
 
 
 def exact_duplicates(docs: DataFrame, keep: str = "min") -> DataFrame:

@@ -120,7 +120,7 @@ def mixed(docs: DataFrame, share: float = 0.8, seed: int = 0) -> DataFrame:
     row = F.xxhash64("doc_id", "text")
     chosen = mix_sources(_described(docs.withColumn("doc_id", row)), TARGETS, share, seed=seed)
     chosen = chosen.select(F.col("doc_id").alias("chosen_row")).distinct()
-    return docs.join(chosen, row == F.col("chosen_row"), "left_semi").select(*docs.columns)
+    return docs.join(chosen.alias("chosen"), row == F.col("chosen.chosen_row"), "left_semi").select(*docs.columns)
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

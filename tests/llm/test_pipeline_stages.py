@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from omniscore.llm import exact_dedup, language_id, near_dedup
+from omniscore.llm import exact_dedup, language_id, mixing, near_dedup
 
 
 def test_filters_keep_columns_and_clean_documents(spark):
@@ -21,3 +21,21 @@ def test_filters_keep_columns_and_clean_documents(spark):
     single = exact_dedup.without_exact_copies(known)
     left = near_dedup.without_near_copies(single)
     assert left.columns == docs.columns and {r.doc_id for r in left.select("doc_id").collect()} == set(range(25))
+
+
+def test_large_ids_beside_missing_ones(spark):
+    big = (1 << 53) + 1
+    rows = [(None, "a"), (big, "a"), (big + 2, "a"), (None, "b"), (None, "b"), (big + 4, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for keep, stays in (("min", big), ("max", big + 2)):
+        got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(docs, keep).collect()}
+        assert got == {
+            *((i, stays, 3, i == stays) for i in (None, big, big + 2)), (None, None, 2, True), (big + 4, big + 4, 1, True)
+        }
+
+
+def test_mixing_with_a_clashing_column(spark):
+    rows = [(i, f"text {i} " * 9, "en", "s", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, chosen_row long")
+    kept = mixing.mixed(docs)
+    assert kept.columns == docs.columns and 20 < kept.count() < 40
