@@ -45,9 +45,9 @@ def documents(catalog: DataFrame, *columns: str) -> DataFrame:
 def whole_documents(catalog: DataFrame) -> DataFrame:
     """One row per ``_id`` with all columns, leaving documents without copies where they are.
 
-    The ids held by several rows are found from that column alone. Of each, the row that comes
-    first by file name and place in the file stays; all other documents pass by a look-up in
-    those few ids. The look-up is broadcast while it is small and a join by ``_id`` beyond that.
+    The ids held by several rows are found from that column and the rows' places alone. Of each,
+    the row that comes first by file name and place in the file stays; all other documents pass
+    by a look-up in those few ids. The look-up is broadcast while it is small and a join by ``_id`` beyond that.
     Rows whose place in a file is unknown (other formats than Parquet, or rows made by a plan)
     are deduplicated by a shuffle.
     """
@@ -56,10 +56,8 @@ def whole_documents(catalog: DataFrame) -> DataFrame:
         rows = catalog.withColumn("__place", F.struct(path.alias("path"), row.alias("row")))
     except AnalysisException:
         return catalog.dropDuplicates(["_id"])
-    repeated = catalog.groupBy("_id").count().where("count > 1").select(F.col("_id").alias("__copied"))
-    repeated = grouped_side(repeated, "repeated-ids")
-    places = rows.select("_id", "__place").join(repeated, F.col("_id").eqNullSafe(F.col("__copied")))
-    first = grouped_side(places.groupBy("__copied").agg(F.min("__place").alias("__first")), "first-copies")
+    held = rows.groupBy(F.col("_id").alias("__copied")).agg(F.count("*").alias("n"), F.min("__place").alias("__first"))
+    first = grouped_side(held.where("n > 1").drop("n"), "first-copies")
     found = rows.join(first, F.col("_id").eqNullSafe(F.col("__copied")), "left")
     kept = found.where(F.col("__first").isNull() | (F.col("__place") == F.col("__first")))
     return kept.select(*catalog.columns)
