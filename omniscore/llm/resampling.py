@@ -1,9 +1,9 @@
 """Choosing the documents most like a target by importance resampling.
 
-Two generative models of hashed words and word pairs are counted, one over the target texts
-and one over the raw corpus. A document's weight is the mean log ratio of its features under
-the two. Adding Gumbel noise to the scaled weights and taking the largest draws documents
-without replacement in proportion to their importance.
+Two generative models of hashed words and word pairs are counted, one over target texts and
+one over the whole corpus. A document's log weight is the sum of its features' log ratios, that is
+the log of how much likelier the target model makes the text. Adding Gumbel noise to the log
+weights and taking the largest draws documents without replacement in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from omniscore.llm.hashing import shingle_hashes, text_slices, word_hashes
 from omniscore.llm.tables import read_table, written
 
 BUCKETS = 1 << 16
-SHARPNESS = 100.0
+TARGET_DOCUMENTS = 50_000  # the target model is counted over this many of the target's documents at most
 PRIOR = 1000.0  # features of the raw corpus added to the target's, so that a small target is no worse off
 _U = np.uint64
 
@@ -33,10 +33,12 @@ def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (np.concatenate([words, pairs]) % _U(BUCKETS)).astype(np.int64), np.concatenate(rows)
 
 
-def feature_ratio(docs: DataFrame, targets: DataFrame) -> np.ndarray:
+def feature_ratio(docs: DataFrame, targets: DataFrame, most: int = TARGET_DOCUMENTS) -> np.ndarray:
     """Log ratio of each bucket's frequency in the texts of ``targets`` (their ``doc_id``) and in all.
 
-    Counts are added up in the tasks; the driver receives two numbers per bucket.
+    Of more than ``most`` targets, those with the smallest hashes of their ids are used, so the ids can be
+    broadcast and no text is shuffled. The corpus model counts every text. Counts are added up in the
+    tasks; the driver receives two numbers per bucket. A bucket that the corpus never fills has a ratio of 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,16 +51,16 @@ def feature_ratio(docs: DataFrame, targets: DataFrame) -> np.ndarray:
                 totals[1] += np.bincount(buckets[wanted[first:last][rows]], minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), *map(pa.array, totals)], ["b", "n_all", "n_target"])
 
-    marked = docs.select("doc_id", "text").join(
-        targets.select("doc_id").distinct().withColumn("wanted", F.lit(True)), "doc_id", "left"
-    )
+    ids = targets.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("wanted", F.lit(True))), "doc_id", "left")
     marked = marked.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
     counts = marked.mapInArrow(count, "b long, n_all long, n_target long").groupBy("b").sum("n_all", "n_target").toPandas()
-    n_all, n_target = np.ones(BUCKETS), np.zeros(BUCKETS)
-    n_all[counts["b"]] = np.maximum(counts["sum(n_all)"], 1)
-    n_target[counts["b"]] = counts["sum(n_target)"]
+    counts = counts[counts["sum(n_all)"] > 0]
+    n_all, n_target = (counts[c].to_numpy(float) for c in ("sum(n_all)", "sum(n_target)"))
     usual = n_all / n_all.sum()
-    return np.log((n_target + PRIOR * usual) / (n_target.sum() + PRIOR) / usual)
+    ratio = np.zeros(BUCKETS)
+    ratio[counts["b"]] = np.log((n_target + PRIOR * usual) / (n_target.sum() + PRIOR) / usual)
+    return ratio
 
 
 def importance(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
@@ -68,10 +70,9 @@ def importance(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
         for batch in batches:
             for first, last, data, bounds in text_slices(batch.column("text")):
                 buckets, rows = _features(data, bounds)
-                n = np.bincount(rows, minlength=last - first)
                 sums = np.bincount(rows, weights=ratio[buckets], minlength=last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first), pa.array(sums / np.maximum(n, 1))], ["doc_id", "log_weight"]
+                    [batch.column("doc_id").slice(first, last - first), pa.array(sums)], ["doc_id", "log_weight"]
                 )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
@@ -110,12 +111,14 @@ def mark_largest(table: DataFrame, column: str, k: int, together: int = 100_000)
 def resample(docs: DataFrame, targets: DataFrame, share: float, seed: int = 0) -> DataFrame:
     """Draw ``share`` of ``docs`` by their likeness to the documents named in ``targets``.
 
-    Returns ``doc_id``, ``score`` (scaled log weight plus noise) and ``kept`` for every row. The
-    noise depends on ``doc_id`` and ``seed`` alone, so a rerun draws the same documents.
+    Returns ``doc_id``, ``score`` (log weight plus noise) and ``kept`` for every row. The noise
+    depends on ``doc_id`` and ``seed`` alone, so a rerun draws the same documents, and repeated rows
+    score alike. Of equal scores the smaller ``doc_id`` is drawn. A null text counts as an empty one,
+    whose log weight is 0; an empty table gives an empty result.
     """
     weights = importance(docs, feature_ratio(docs, targets))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + F.lit(0.5)) * F.lit(2.0**-53)
-    noisy = F.col("log_weight") * SHARPNESS - F.log(-F.log(uniform))
+    noisy = F.col("log_weight") - F.log(-F.log(uniform))
     scored = written(weights.select("doc_id", noisy.alias("score")), "resampling")
     return mark_largest(scored, "score", round(share * scored.count()))
 

@@ -339,6 +339,29 @@ def test_resampling_prefers_the_target(spark):
     assert (got[got.kept].doc_id % 2 == 1).all()
 
 
+def test_importance_is_the_likelihood_ratio_of_two_models(spark):
+    rng = random.Random(8)
+    texts = {i: words(rng, rng.choice([1, 2, 30, 200]), 30) for i in range(40)} | {40: None, 41: "", 42: "w1 w2 " * 50_000}
+    targets = [i for i in texts if i % 3 == 0]
+
+    def features(text):
+        own = (text or "").split()
+        # A text of one word has that word as its only pair too.
+        return [(w,) for w in own] + (list(zip(own, own[1:], strict=False)) or [(w, None) for w in own])
+
+    whole = Counter(f for t in texts.values() for f in features(t))
+    target = Counter(f for i in targets for f in features(texts[i]))
+    n, n_target, prior = sum(whole.values()), sum(target.values()), resampling.PRIOR
+    log_ratio = {f: np.log((target[f] + prior * c / n) / (n_target + prior) * n / c) for f, c in whole.items()}
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    ratio = resampling.feature_ratio(docs, docs.where("doc_id % 3 = 0"))
+    got = {r.doc_id: r.log_weight for r in resampling.importance(docs, ratio).collect()}
+    # Features rarely share one of the 65,536 buckets, so nearly all weights are those of the plain models.
+    close = [got[i] == pytest.approx(sum(log_ratio[f] for f in features(t)), abs=0.05, rel=0.01) for i, t in texts.items()]
+    assert sum(close) >= 0.85 * len(texts) and got[40] == got[41] == 0
+
+
 def test_mark_largest_closes_in(spark):
     table = spark.range(5000).selectExpr("id AS doc_id", "CAST(id % 700 AS double) AS score")
     kept = resampling.mark_largest(table, "score", 1234, together=50).toPandas()
