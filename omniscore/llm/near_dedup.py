@@ -29,7 +29,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from omniscore.llm.hashing import mix, shingle_hashes, text_slices, word_hashes
 from omniscore.llm.tables import read_table, written
@@ -48,6 +47,7 @@ SKETCH_PLACES = 64 // SKETCH_BITS
 # below the mean in about one of 100,000 cases.
 SKETCH_DEVIATIONS = 4.5
 BLOCK_SHINGLES = 100_000  # texts are compared in blocks of about this many shingles
+CELLS = 1 << 20  # counts by which shingles are ordered, rarest first
 CHOSEN = 3  # members of a bucket that its others are compared with in one round
 
 _U = np.uint64
@@ -153,6 +153,10 @@ def _text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
 
+def _row_key(doc_id: Column, text_key: Column) -> Column:
+    return F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(":"), text_key)
+
+
 def signature_table(docs: DataFrame) -> DataFrame:
     """``doc_id``, a key of its text, the number and two order-free hashes of its shingles, its band hashes and a
     few bits of each place of its signature."""
@@ -310,13 +314,37 @@ def _tiled(pairs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CELLS, np.int64)
     for batch in batches:
-        ids, texts = batch.column("doc_id"), batch.column("text")
-        for first, last, _, _ in text_slices(texts):
-            shingles, bounds = _numbered_shingles(texts.slice(first, last - first))
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([ids.slice(first, last - first), lists], ["doc_id", "shingles"])
+        for first, last, _, _ in text_slices(batch.column("text")):
+            shingles, _ = _numbered_shingles(batch.column("text").slice(first, last - first))
+            counts += np.bincount((shingles % _U(CELLS)).astype(np.int64), minlength=CELLS)
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(counts[cells])], ["cell", "n"])
+
+
+def _rare_prefixes(often: np.ndarray, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The first shingles of each text, rarest first, up to the last one that can be the first in common
+    with a text of similarity ``least``, and how many follow each. Shingles alone in their cell are left out."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column("doc_id"), batch.column("text")
+            for first, last, _, _ in text_slices(texts):
+                shingles, bounds = _numbered_shingles(texts.slice(first, last - first))
+                sizes = np.diff(bounds)
+                rows = np.repeat(np.arange(last - first), sizes)
+                counts = often[(shingles % _U(CELLS)).astype(np.int64)]
+                order = np.lexsort((shingles, counts, rows))
+                room = bounds[1:][rows] - 1 - np.arange(len(rows))
+                keep = (counts[order] > 1) & (room + 1 >= least * sizes[rows] - 1e-6)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(first, last - first).take(pa.array(rows[keep])), pa.array(shingles[order][keep].view(np.int64)), pa.array(room[keep])],
+                    ["doc_id", "shingle", "room"],
+                )
+
+    return choose
 
 
 def _sharing_rare_shingles(members: DataFrame, labels: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -326,6 +354,9 @@ def _sharing_rare_shingles(members: DataFrame, labels: DataFrame, texts: DataFra
     of them in common. With all shingles in one order, rarest first, the first common one then
     leaves room for the others in both texts. Altered copies of one text that differ too much
     for a link start with shingles of their own, so they meet nobody.
+
+    Any one order finds all such pairs. How often a shingle occurs is taken from counts over all texts in a
+    table of fixed size, so only the few rarest shingles of each text leave the task that reads it.
     """
     labelled = members.join(labels, "doc_id")
     components = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -333,22 +364,32 @@ def _sharing_rare_shingles(members: DataFrame, labels: DataFrame, texts: DataFra
     unsettled = written(
         unsettled.select("doc_id", "n_shingles", "component", "block").distinct(), "near-unsettled"
     )
-    lists = texts.join(unsettled, "doc_id", "left_semi").select("doc_id", "text")
-    lists = lists.mapInArrow(_shingle_lists, "doc_id long, shingles array<long>")
-    shingles = written(lists.select("doc_id", F.explode("shingles").alias("shingle")), "near-shingles")
-    # Written first, so that both sides of the join are shuffled and a frequent shingle can be split.
-    frequent = written(shingles.groupBy("shingle").count().where("count > 1"), "near-frequent")
-    own = Window.partitionBy("doc_id")
-    # How many shingles follow in the text's order; those that no other text holds come first.
-    room = F.count("*").over(own) - F.row_number().over(own.orderBy("count", "shingle"))
-    placed = shingles.join(frequent, "shingle").withColumn("room", room).drop("count").join(unsettled, "doc_id")
-    rare = written(placed.where(F.col("room") + 1 >= least * F.col("n_shingles") - 1e-6), "near-rare")
+    own = texts.join(unsettled, "doc_id", "left_semi").select("doc_id", "text")
+    counts = own.mapInArrow(_cell_counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(CELLS, np.int64)
+    often[counts["cell"].to_numpy()] = counts["n"].to_numpy()
+    rare = own.mapInArrow(_rare_prefixes(often, least), "doc_id long, shingle long, room long")
+    rare = written(rare.join(unsettled, "doc_id"), "near-rare")
+    # Of two unconnected texts, one at least is outside the component that holds a shingle most often.
+    held = rare.groupBy("shingle", "component").count().groupBy("shingle")
+    held = held.agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("n")).where("n > 1")
+    outside = rare.join(written(held.select("shingle", "most.component").withColumnRenamed("component", "most"), "near-held"), "shingle")
+    outside = outside.where("component <> most")
     other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in rare.columns if c != "shingle"])
     other = other.withColumnRenamed("other_doc_id", "other_id")
     common = least / (1 + least) * (F.col("n_shingles") + F.col("other_n_shingles")) - 1e-6
     meets = (F.col("room") + 1 >= common) & (F.col("other_room") + 1 >= common)
-    apart = (F.col("component") != F.col("other_component")) & (F.col("doc_id") < F.col("other_id"))
-    return _tiled(rare.join(other, "shingle").where(apart & meets))
+    return _tiled(outside.join(other, "shingle").where((F.col("component") != F.col("other_component")) & meets))
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after ``links`` joined some of their components."""
+    one, other = (labels.select(F.col("doc_id").alias(end), F.col("component").alias(name)) for end, name in (("a", "one"), ("b", "other")))
+    joined = written(links.join(one, "a").join(other, "b").select("one", "other").distinct(), "near-merges")
+    ends = joined.select(F.col("one").alias("item"), F.col("one").alias("key")).union(joined.select("other", "one")).distinct()
+    new = connected_components(ends.select("item").distinct(), ends).select(F.col("item").alias("component"), F.col("component").alias("new"))
+    moved = labels.join(new, "component", "left").select("doc_id", F.coalesce("new", "component").alias("component"))
+    return written(moved, "near-labels")
 
 
 def _unconnected(members: DataFrame, labels: DataFrame) -> int:
@@ -381,27 +422,22 @@ def _grouped(docs: DataFrame, least: float) -> DataFrame:
     sketches = classes.select("doc_id", "sketch").join(items, "doc_id")
     members = written(together.drop("count").join(sketches, "doc_id"), "near-members")
     items = items.select("doc_id")
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("id"), _text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    wanted = classes.join(items, "doc_id").select("doc_id", F.col("row.id").alias("row_id"), "row.text_key")
-    same = F.col("id").eqNullSafe(F.col("row_id")) & (F.col("key") == F.col("text_key"))
-    texts = written(rows.join(wanted, same).select("doc_id", "text").dropDuplicates(["doc_id"]), "near-texts")
+    # One key, so that the join and the removal of repeated rows share a shuffle.
+    rows = docs.select(_row_key(F.col("doc_id").cast("long"), _text_key(F.col("text"))).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    wanted = classes.join(items, "doc_id").select("doc_id", _row_key(F.col("row.id"), F.col("row.text_key")).alias("row"))
+    texts = written(rows.join(wanted, "row").dropDuplicates(["row"]).select("doc_id", "text"), "near-texts")
     few = 2 * members.count()
     labels = items.withColumn("component", F.col("doc_id"))
-    links, number, waiting, stuck, last = None, 0, _unconnected(members, labels), False, False
+    number, waiting, stuck, last = 0, _unconnected(members, labels), False, False
     while waiting and not last:
         last = stuck or waiting <= few
         if waiting > few and stuck:
             pairs = _sharing_rare_shingles(members, labels, texts, least)
         else:
             pairs = _candidates(members, labels, least, number, all_pairs=last)
-        pairs = written(pairs, "near-pairs")
-        found = written(_links(pairs, texts, least), "near-links")
-        links = found if links is None else links.union(found)
-        ends = links.select(F.col("a").alias("item"), F.col("a").alias("key")).union(links.select("b", "a"))
-        labels = connected_components(items.withColumnRenamed("doc_id", "item"), ends.distinct())
-        labels = labels.withColumnRenamed("item", "doc_id")
+        found = written(_links(written(pairs, "near-pairs"), texts, least), "near-links")
+        if not found.isEmpty():
+            labels = _merged(labels, found)
         before, waiting = waiting, 0 if last else _unconnected(members, labels)
         stuck = waiting >= before / 2
         number += 1
