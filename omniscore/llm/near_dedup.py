@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from omniscore.llm.hashing import mix, shingle_hashes, text_slices, word_hashes
 from omniscore.llm.tables import read_table, written
 from omniscore.operators.components import connected_components
+from omniscore.operators.lookup import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -425,7 +426,7 @@ def _grouped(docs: DataFrame, least: float) -> DataFrame:
     # One key, so that the join and the removal of repeated rows share a shuffle.
     rows = docs.select(_row_key(F.col("doc_id").cast("long"), _text_key(F.col("text"))).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     wanted = classes.join(items, "doc_id").select("doc_id", _row_key(F.col("row.id"), F.col("row.text_key")).alias("row"))
-    texts = written(rows.join(wanted, "row").dropDuplicates(["row"]).select("doc_id", "text"), "near-texts")
+    texts = written(rows.join(broadcast_if_small(wanted), "row").dropDuplicates(["row"]).select("doc_id", "text"), "near-texts")
     few = 2 * members.count()
     labels = items.withColumn("component", F.col("doc_id"))
     number, waiting, stuck, last = 0, _unconnected(members, labels), False, False
