@@ -13,6 +13,10 @@ round, and only items whose label dropped update their keys. Late rounds touch a
 frontier, which is broadcast when the count taken while writing it is within a bound, so the edge list is scanned
 instead of shuffled.
 
+A key held by one item links nothing, and keys with the same smallest item link their items
+alike. So before the first round every shared key is replaced by its smallest item, and only
+the different pairs that remain take part in the rounds.
+
 The edge list is written once and each round's labels are written as tables under the
 session's checkpoint folder, so the plan of a round never grows with the number of
 rounds, each round is computed exactly once, and a lost executor only recomputes part
@@ -51,18 +55,29 @@ def _frontier(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= FRONTIER_BROADCAST_ROWS else df
 
 
+def _shared_edges(edges: DataFrame, root: str) -> DataFrame:
+    """The edges of keys that several items hold, each key named by its smallest item."""
+    held = edges.groupBy("key").agg(F.min("item").alias("first"), F.count("*").alias("n"))
+    shared, _ = _materialize(held.where("n > 1").drop("n"), f"{root}/shared")
+    # Both sides of the join are shuffled, so that a key that very many items hold can be split.
+    linked = edges.join(shared, "key").select("item", F.col("first").alias("key")).distinct()
+    linked, _ = _materialize(linked, f"{root}/edges")
+    remove_made(edges.sparkSession, f"{root}/shared")
+    return linked
+
+
 def connected_components(
     items: DataFrame, edges: DataFrame, work_dir: str | None = None
 ) -> DataFrame:
     """Label each item with the smallest item id of its component.
 
     ``items``: one row per item, column ``item``. ``edges``: distinct ``(item, key)``
-    pairs. Returns ``item, component``. ``work_dir`` holds the per-round tables (a new
+    pairs; they are read twice. Returns ``item, component``. ``work_dir`` holds the per-round tables (a new
     folder under the checkpoint folder by default). Every round lowers a label or is the last.
     """
     spark = items.sparkSession
     root = work_dir or new_run_folder(spark, "components")
-    edges, _ = _materialize(edges.select("item", "key"), f"{root}/edges")
+    edges = _shared_edges(edges.select("item", "key"), root)
     # Round 0: every item is its own label, so a key's label is its smallest item.
     labels = items.select("item", F.col("item").alias("label"))
     first = edges.groupBy("key").agg(F.min("item").alias("label"), F.lit(True).alias("changed"))

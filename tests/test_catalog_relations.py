@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from omniscore.operators import components
 from omniscore.operators.components import connected_components
 from omniscore.operators.running import running_totals
 from omniscore.plans import associations, consolidation, percentiles, related, vocabulary
@@ -72,6 +73,23 @@ def test_components_leave_only_their_result(spark, scratch):
     assert len(os.listdir(root)) == 1
 
 
+def test_component_rounds_use_only_pairs_that_link(spark, monkeypatch):
+    rows, write = {}, components._materialize
+
+    def counted(df, path, flag=None):
+        table, n = write(df, path, flag)
+        rows[os.path.basename(path)] = table.count()
+        return table, n
+
+    monkeypatch.setattr(components, "_materialize", counted)
+    own = [(item, f"own-{item}-{k}") for item in range(20) for k in range(10)]
+    shared = [(item, f"shared-{item // 2}-{k}") for item in range(20) for k in range(5)]
+    edges = spark.createDataFrame(own + shared, "item int, key string")
+    found = connected_components(edges.select("item").distinct(), edges)
+    assert {(r.item, r.component) for r in found.collect()} == {(i, i // 2 * 2) for i in range(20)}
+    assert rows["edges"] == 20
+
+
 def check_related(spark, path, tolerance=related.TOLERANCE):
     catalog = spark.read.parquet(path)
     ids = {r._id: {i for i in r.ids if i is not None} for r in related.linked_documents(catalog).collect()}
