@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from omniscore.operators.components import connected_components
 from omniscore.operators.dedup import documents
 from omniscore.operators.lookup import grouped_side
+from omniscore.sinks.snapshot import written_once
 from omniscore.sources import TableFolder
 
 
@@ -29,15 +30,19 @@ def _ids() -> Column:
 
 
 def linked_documents(catalog: DataFrame) -> DataFrame:
-    """One row per document: ``_id, database, ids`` (its distinct cross-reference ids)."""
+    """One row per document: ``_id, database, ids`` (its distinct cross-reference ids).
+
+    Written once, as components read it several times and the catalog's copies are removed by a shuffle.
+    """
     docs = documents(catalog, "database", "crossReferences.ensembl", "crossReferences.uniprot")
-    return docs.select("_id", "database", _ids().alias("ids"))
+    return written_once(docs.select("_id", "database", _ids().alias("ids")), "linked-documents")
 
 
 def document_components(docs: DataFrame) -> DataFrame:
     """``_id, component`` for the rows of :func:`linked_documents`."""
+    # Different already: a document is one row, and its ids are distinct.
     edges = docs.select(F.col("_id").alias("item"), F.explode("ids").alias("key")).where(F.col("key").isNotNull())
-    comp = connected_components(docs.select(F.col("_id").alias("item")), edges.distinct())
+    comp = connected_components(docs.select(F.col("_id").alias("item")), edges)
     return comp.select(F.col("item").alias("_id"), "component")
 
 
