@@ -37,7 +37,7 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 
 def _power_table(n: int, base: int) -> np.ndarray:
-    return _powers(max(SLICE_BYTES * 2, 1 << int(n).bit_length()), base)[:n]
+    return _powers(1 << max(int(n).bit_length(), 20), base)[:n]
 
 
 _SPACE = np.zeros(256, dtype=bool)

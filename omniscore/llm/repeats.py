@@ -34,6 +34,7 @@ BEFORE = LENGTH - ANCHOR  # bytes before an anchor that a window holding it can
 WIDTH = BEFORE + LENGTH
 CUTS_PER_TASK = 20_000
 CROWDED = 2_000  # distinct surroundings of an anchor that are still merged in one task
+ANCHOR_SLICE = 512 << 10  # bytes of text whose anchors are found at once, at some 60 bytes of memory each
 STRETCH = 13  # the 169 places where a window can begin are 13 stretches of 13
 
 _U = np.uint64
@@ -68,7 +69,7 @@ def anchors_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for first, _, data, bounds in text_slices(batch.column("text")):
+        for first, _, data, bounds in text_slices(batch.column("text"), ANCHOR_SLICE):
             places, hashes = anchors_of(data, bounds)
             row = np.searchsorted(bounds, places, side="right") - 1
             yield pa.RecordBatch.from_arrays(
@@ -102,7 +103,7 @@ def repeated_windows(cuts: list[bytes], before: np.ndarray, anchors: np.ndarray)
     Returns a table of cuts by columns: true where the window that begins there is repeated.
     """
     n = len(cuts)
-    symbols = np.full((WIDTH, n), 256, np.int64)  # 256: outside the document
+    symbols = np.full((WIDTH, n), 256, np.int16)  # 256: outside the document
     for k, (cut, b) in enumerate(zip(cuts, before, strict=True)):
         symbols[BEFORE - b : BEFORE - b + len(cut), k] = np.frombuffer(cut, np.uint8)
     _, group = np.unique(anchors, return_inverse=True)

@@ -6,10 +6,12 @@ import math
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -77,6 +79,24 @@ def test_exact_copies_with_missing_and_repeated_ids(spark):
     assert got == {(1, "a"): 1, (2, "b"): 1, (None, "c"): 1, (3, "d"): 2}
 
 
+def test_repeats_take_little_memory_in_a_task():
+    rng = np.random.default_rng(3)
+    texts = pa.array(["".join(map(chr, rng.integers(97, 123, 4000))) for _ in range(1000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), texts], ["doc_id", "text"])
+    cuts = [rng.integers(97, 123, repeats.WIDTH, np.uint8).tobytes() for _ in range(5000)]
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in repeats._anchors(iter([batch]))) > 1000
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        repeated = repeats.repeated_windows([*cuts, cuts[0]], np.full(5001, repeats.BEFORE), np.zeros(5001, np.int64))
+        assert repeated[0].all() and repeated[-1].all() and not repeated[1:-1].any()
+        assert tracemalloc.get_traced_memory()[1] - before < 10e6
+    finally:
+        tracemalloc.stop()
+
+
 def check_repeats(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[s : s + 200] for b in data.values() for s in range(len(b) - 199))
