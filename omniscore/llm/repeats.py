@@ -1,8 +1,10 @@
 """Removal of long byte strings that occur more than once in the corpus.
 
-Every window of ``LENGTH`` bytes is anchored at its smallest hashed 32-byte string, so equal
+Every window of ``LENGTH`` bytes is anchored at its smallest hashed 101-byte string, so equal
 windows have equal anchors at equal places. Windows whose anchor occurs once are unique.
 Around every other anchor the surrounding bytes, up to all windows that hold it, are cut out.
+An anchor is half a window long: common phrases, which stand in ever more surroundings as the corpus
+grows, are then too short to be one, and the cuts are narrower.
 
 The cuts that share an anchor come from all over the corpus and are aligned at it. They are
 ordered column by column: each step takes one more column of bytes and parts the order stably by
@@ -26,16 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniscore.llm.hashing import _BASE, _BYTE_VALUES, _INVERSE, _power_table, mix, text_slices
-from omniscore.llm.tables import read_table, written
+from omniscore.llm.tables import Writer, passing_tables, read_table, written
 
 LENGTH = 200
-ANCHOR = 32
+ANCHOR = 101
 BEFORE = LENGTH - ANCHOR  # bytes before an anchor that a window holding it can have
 WIDTH = BEFORE + LENGTH
 CUTS_PER_TASK = 20_000
 CROWDED = 2_000  # distinct surroundings of an anchor that are still merged in one task
 ANCHOR_SLICE = 512 << 10  # bytes of text whose anchors are found at once, at some 60 bytes of memory each
-STRETCH = 13  # the 169 places where a window can begin are 13 stretches of 13
+STRETCH = 10  # the 100 places where a window can begin are 10 stretches of 10
 
 _U = np.uint64
 _SIGNS = _BYTE_VALUES.copy()
@@ -183,23 +185,23 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["anchor", "digest", "place", "held"])
 
 
-def _places_shared(held: DataFrame) -> DataFrame:
+def _places_shared(held: DataFrame, write: Writer) -> DataFrame:
     """The ``places`` of each cut at which another cut of its anchor holds the same bytes."""
     # Both written, so that a string held by very many cuts can be split in the join.
-    held = written(held, "repeat-held")
+    held = write(held, "repeat-held")
     key = ["anchor", "place", "held"]
-    again = written(held.groupBy(*key).count().where("count > 1").select(*key), "repeat-held-again")
+    again = write(held.groupBy(*key).count().where("count > 1").select(*key), "repeat-held-again")
     return held.join(again, key).groupBy("anchor", "digest").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
 
-def _crowded_runs(cuts: DataFrame) -> DataFrame:
+def _crowded_runs(cuts: DataFrame, write: Writer) -> DataFrame:
     """What ``_merge`` returns, for anchors with too many cuts for one task."""
     schema = "anchor long, digest binary, place int, held binary"
     whole = cuts.where((F.col("n") > 1) & (F.length("bytes") >= LENGTH))
     whole = whole.select("anchor", "digest", F.lit(0).alias("run_first"), (F.length("bytes") - LENGTH).alias("run_last"))
     long = cuts.where(F.length("bytes") >= LENGTH)
-    likely = long.join(_places_shared(long.mapInPandas(_stretches, schema)), ["anchor", "digest"])
-    shared = _places_shared(likely.mapInPandas(_windows, schema))
+    likely = long.join(_places_shared(long.mapInPandas(_stretches, schema), write), ["anchor", "digest"])
+    shared = _places_shared(likely.mapInPandas(_windows, schema), write)
     first = F.filter("places", lambda x, i: F.coalesce(F.get("places", i - 1) != x - 1, F.lit(True)))
     last = F.filter("places", lambda x, i: F.coalesce(F.get("places", i + 1) != x + 1, F.lit(True)))
     runs = shared.select("anchor", "digest", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("run"))
@@ -228,37 +230,56 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Remove each byte covered by a 200-byte string that also begins anywhere else.
-
-    Returns one row per row of ``docs``: ``doc_id``; ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal
-    removed runs); ``kept_sha256`` of the bytes that remain; the ``removed`` spans in bytes. Texts
-    are judged as they are given, and no string crosses into another document. Null and short
-    texts lose nothing.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    anchors = written(texts.mapInArrow(_anchors, "doc_id long, place int, anchor long"), "repeat-anchors")
-    shared = written(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeat-shared")
+def _cuts_of(texts: DataFrame, write: Writer) -> DataFrame:
+    """The cut around each place of an anchor that occurs more than once."""
+    anchors = write(texts.mapInArrow(_anchors, "doc_id long, place int, anchor long"), "repeat-anchors")
+    shared = write(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeat-shared")
     found = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
-    cuts = texts.join(found, "doc_id").mapInPandas(
+    return texts.join(found, "doc_id").mapInPandas(
         _cut, "doc_id long, anchor long, first int, before int, bytes binary, digest binary"
     )
-    cuts = written(cuts, "repeat-cuts")
+
+
+def _runs_of(cuts: DataFrame, write: Writer) -> DataFrame:
+    """Runs of repeated windows in each distinct cut."""
     distinct = cuts.groupBy("anchor", "digest", "before").agg(F.first("bytes").alias("bytes"), F.count("*").alias("n"))
-    distinct = written(distinct, "repeat-distinct-cuts")
+    distinct = write(distinct, "repeat-distinct-cuts")
     parts = 1 + distinct.count() // CUTS_PER_TASK
     # At most one anchor for each CROWDED of the cuts.
-    crowded = F.broadcast(written(distinct.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"), "repeat-crowded"))
+    crowded = F.broadcast(write(distinct.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"), "repeat-crowded"))
     runs = distinct.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInPandas(
         _merge, "anchor long, digest binary, run_first int, run_last int"
     )
     if not crowded.isEmpty():
-        runs = runs.union(_crowded_runs(distinct.join(crowded, "anchor", "left_semi")))
-    spans = cuts.drop("bytes").join(written(runs, "repeat-runs"), ["anchor", "digest"]).select(
+        runs = runs.union(_crowded_runs(distinct.join(crowded, "anchor", "left_semi"), write))
+    return runs
+
+
+def _spans_of(texts: DataFrame, write: Writer) -> DataFrame:
+    """The repeated intervals of each document that has any."""
+    # Each table goes as soon as the next is written: together they are larger than the corpus.
+    with passing_tables(texts.sparkSession) as passing:
+        cuts = write(_cuts_of(texts, passing), "repeat-cuts")
+    with passing_tables(texts.sparkSession) as passing:
+        runs = write(_runs_of(cuts, passing), "repeat-runs")
+    spans = cuts.drop("bytes").join(runs, ["anchor", "digest"]).select(
         "doc_id",
         F.struct((F.col("first") + F.col("run_first")).alias("begin"), (F.col("first") + F.col("run_last") + LENGTH).alias("end")).alias("run"),
     )
-    spans = spans.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+    return spans.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Remove each byte covered by a 200-byte string that also begins anywhere else.
+
+    Returns one row per row of ``docs``: ``doc_id``; ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal
+    removed runs); ``kept_sha256`` of the bytes that remain; the ``removed`` spans in bytes. Texts
+    are judged as they are given, and no string crosses into another document. Null and short
+    texts lose nothing.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    with passing_tables(docs.sparkSession) as passing:
+        spans = written(_spans_of(texts, passing), "repeat-spans")
     return texts.join(spans, "doc_id", "left").mapInPandas(
         _remove,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import pathlib
 import random
 import re
 import textwrap
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -28,6 +30,7 @@ from omniscore.llm import (
     resampling,
 )
 from omniscore.llm.tokens import CachedTokenizer, tokenizer_definition
+from omniscore.sinks.snapshot import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep_id string, component string"
 
@@ -115,6 +118,23 @@ def test_repeated_strings(docs, texts):
     check_repeats(docs, texts)
 
 
+def test_repeats_leave_only_their_spans_on_disk(docs):
+    """Tables of cuts are larger than the corpus; they and what was shuffled for them go with their step."""
+    spark = docs.sparkSession
+    root = pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "omniscore"
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    blocks = [pathlib.Path(str(d)) for d in env.blockManager().diskBlockManager().localDirs()]
+    left = lambda: {f for d in blocks for f in d.rglob("shuffle_*.data")} | set(root.glob("repeat-*/*"))
+    before = left()
+    repeats.remove_repeats(docs)
+    for _ in range(100):  # shuffle files are removed in the background
+        new = left() - before
+        if len(new) == 1:
+            break
+        time.sleep(0.1)
+    assert [f.parent.name for f in new] == ["repeat-spans"]
+
+
 def test_phrase_in_many_surroundings(spark, monkeypatch):
     """Phrases (made up) of 60 to 230 bytes, each in many texts that differ around it."""
     rng = random.Random(8)
