@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniscore.llm.hashing import mix, shingle_hashes, text_slices, word_hashes
-from omniscore.llm.tables import read_table, written
+from omniscore.llm.tables import Writer, passing_tables, read_table, written
 from omniscore.operators.components import connected_components
 from omniscore.operators.lookup import broadcast_if_small
 
@@ -383,14 +383,13 @@ def _sharing_rare_shingles(members: DataFrame, labels: DataFrame, texts: DataFra
     return _tiled(outside.join(other, "shingle").where((F.col("component") != F.col("other_component")) & meets))
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+def _merged(labels: DataFrame, links: DataFrame, write: Writer) -> DataFrame:
     """``labels`` after ``links`` joined some of their components."""
     one, other = (labels.select(F.col("doc_id").alias(end), F.col("component").alias(name)) for end, name in (("a", "one"), ("b", "other")))
-    joined = written(links.join(one, "a").join(other, "b").select("one", "other").distinct(), "near-merges")
+    joined = write(links.join(one, "a").join(other, "b").select("one", "other").distinct(), "near-merges")
     ends = joined.select(F.col("one").alias("item"), F.col("one").alias("key")).union(joined.select("other", "one")).distinct()
     new = connected_components(ends.select("item").distinct(), ends).select(F.col("item").alias("component"), F.col("component").alias("new"))
-    moved = labels.join(new, "component", "left").select("doc_id", F.coalesce("new", "component").alias("component"))
-    return written(moved, "near-labels")
+    return labels.join(new, "component", "left").select("doc_id", F.coalesce("new", "component").alias("component"))
 
 
 def _unconnected(members: DataFrame, labels: DataFrame) -> int:
@@ -400,59 +399,66 @@ def _unconnected(members: DataFrame, labels: DataFrame) -> int:
     return int(per_bucket.agg(F.sum(F.col("n") ** 2 - F.col("squares")) / 2).first()[0] or 0)
 
 
-def _grouped(docs: DataFrame, least: float) -> DataFrame:
-    """What ``near_duplicates`` returns, with the ``text_key`` of each row.
-
-    Texts with equal shingles are a class. Inside, classes go by numbers of their own, so rows
-    without an id and ids with several texts are compared like all others.
-    """
-    signed = written(signature_table(docs), "near-signatures")
+def _groups_of(docs: DataFrame, signed: DataFrame, least: float, write: Writer) -> DataFrame:
+    """For each set of shingles, the first row that has it and, where others are linked, the first of its component."""
     worded = signed.where("n_shingles > 0")
     # The smallest id comes first, and rows without one last.
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "text_key")
     first = F.min(F.struct(row.alias("row"), "bands", "sketch")).alias("first")
     classes = worded.groupBy(*SHINGLE_SET).agg(first).select(*SHINGLE_SET, "first.*")
-    classes = written(classes.withColumn("doc_id", F.monotonically_increasing_id()), "near-classes")
+    classes = write(classes.withColumn("doc_id", F.monotonically_increasing_id()), "near-classes")
     buckets = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = written(buckets.groupBy("bucket").count().where("count > 1"), "near-buckets")
-    together = written(buckets.join(shared, "bucket"), "near-together")
+    shared = write(buckets.groupBy("bucket").count().where("count > 1"), "near-buckets")
+    together = write(buckets.join(shared, "bucket"), "near-together")
     met = together.groupBy("doc_id", "n_shingles").agg(
         F.sum("count").alias("met"), F.max(F.struct("count", "bucket")).alias("home")
     )
-    items = written(met.select("doc_id", "met", _block().alias("block")), "near-items")
+    items = write(met.select("doc_id", "met", _block().alias("block")), "near-items")
     sketches = classes.select("doc_id", "sketch").join(items, "doc_id")
-    members = written(together.drop("count").join(sketches, "doc_id"), "near-members")
+    members = write(together.drop("count").join(sketches, "doc_id"), "near-members")
     items = items.select("doc_id")
     # One key, so that the join and the removal of repeated rows share a shuffle.
     rows = docs.select(_row_key(F.col("doc_id").cast("long"), _text_key(F.col("text"))).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     wanted = classes.join(items, "doc_id").select("doc_id", _row_key(F.col("row.id"), F.col("row.text_key")).alias("row"))
-    texts = written(rows.join(broadcast_if_small(wanted), "row").dropDuplicates(["row"]).select("doc_id", "text"), "near-texts")
+    texts = write(rows.join(broadcast_if_small(wanted), "row").dropDuplicates(["row"]).select("doc_id", "text"), "near-texts")
     few = 2 * members.count()
     labels = items.withColumn("component", F.col("doc_id"))
     number, waiting, stuck, last = 0, _unconnected(members, labels), False, False
     while waiting and not last:
         last = stuck or waiting <= few
-        if waiting > few and stuck:
-            pairs = _sharing_rare_shingles(members, labels, texts, least)
-        else:
-            pairs = _candidates(members, labels, least, number, all_pairs=last)
-        found = written(_links(written(pairs, "near-pairs"), texts, least), "near-links")
-        if not found.isEmpty():
-            labels = _merged(labels, found)
+        with passing_tables(docs.sparkSession) as passing:
+            if waiting > few and stuck:
+                pairs = _sharing_rare_shingles(members, labels, texts, least)
+            else:
+                pairs = _candidates(members, labels, least, number, all_pairs=last)
+            found = passing(_links(passing(pairs, "near-pairs"), texts, least), "near-links")
+            if not found.isEmpty():
+                labels = write(_merged(labels, found, passing), "near-labels")
         before, waiting = waiting, 0 if last else _unconnected(members, labels)
         stuck = waiting >= before / 2
         number += 1
     moved = labels.where("component <> doc_id")
     groups = classes.drop("bands", "sketch").join(moved, "doc_id", "left")
-    groups = written(groups.withColumn("component", F.coalesce("component", "doc_id")).drop("doc_id"), "near-labelled")
+    groups = write(groups.withColumn("component", F.coalesce("component", "doc_id")).drop("doc_id"), "near-labelled")
     # Written, so that both sides of the join are shuffled and a large component can be split.
     firsts = groups.groupBy("component").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
-    groups = groups.join(written(firsts.drop("n"), "near-firsts"), "component", "left").select(
+    return groups.join(write(firsts.drop("n"), "near-firsts"), "component", "left").select(
         *SHINGLE_SET, "row", F.coalesce("first", "row").alias("first")
     )
+
+
+def _grouped(docs: DataFrame, least: float) -> DataFrame:
+    """What ``near_duplicates`` returns, with the ``text_key`` of each row.
+
+    Texts with equal shingles are a class. Inside, classes go by numbers of their own, so rows
+    without an id and ids with several texts are compared like all others.
+    """
+    signed = written(signature_table(docs), "near-signatures")
+    with passing_tables(docs.sparkSession) as passing:
+        groups = written(_groups_of(docs, signed, least, passing), "near-groups")
     alone = F.col("first").isNull()
     is_first = F.col("doc_id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))
-    return signed.join(written(groups, "near-groups"), SHINGLE_SET, "left").select(
+    return signed.join(groups, SHINGLE_SET, "left").select(
         "doc_id",
         "text_key",
         F.when(alone, F.col("doc_id")).otherwise(F.col("row.id")).alias("class_id"),

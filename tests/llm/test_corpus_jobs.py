@@ -118,21 +118,30 @@ def test_repeated_strings(docs, texts):
     check_repeats(docs, texts)
 
 
-def test_repeats_leave_only_their_spans_on_disk(docs):
-    """Tables of cuts are larger than the corpus; they and what was shuffled for them go with their step."""
+def left_on_disk(job, docs, prefix, n):
+    """Shuffle files and tables named ``prefix`` that ``job`` leaves before its result is read; ``n`` are expected."""
     spark = docs.sparkSession
     root = pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "omniscore"
     env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
     blocks = [pathlib.Path(str(d)) for d in env.blockManager().diskBlockManager().localDirs()]
-    left = lambda: {f for d in blocks for f in d.rglob("shuffle_*.data")} | set(root.glob("repeat-*/*"))
+    left = lambda: {f for d in blocks for f in d.rglob("shuffle_*.data")} | set(root.glob(f"{prefix}-*/*"))
     before = left()
-    repeats.remove_repeats(docs)
+    job(docs)
     for _ in range(100):  # shuffle files are removed in the background
         new = left() - before
-        if len(new) == 1:
+        if len(new) == n:
             break
         time.sleep(0.1)
-    assert [f.parent.name for f in new] == ["repeat-spans"]
+    return sorted(f.parent.name for f in new)
+
+
+def test_repeats_leave_only_their_spans_on_disk(docs):
+    """Tables of cuts are larger than the corpus; they and what was shuffled for them go with their step."""
+    assert left_on_disk(repeats.remove_repeats, docs, "repeat", 1) == ["repeat-spans"]
+
+
+def test_near_copies_leave_only_groups_and_signatures_on_disk(docs):
+    assert left_on_disk(near_dedup.near_duplicates, docs, "near", 2) == ["near-groups", "near-signatures"]
 
 
 def test_phrase_in_many_surroundings(spark, monkeypatch):
