@@ -23,6 +23,9 @@ from omniscore.sinks import write_table
 from omniscore.sinks.snapshot import written_once
 from omniscore.sources import read_catalog
 
+# Up to this many ids to look up, hashes of them are broadcast, some tens of MB; more are joined by shuffle.
+HASHED_IDS = 1_000_000
+
 
 def _leaves(field: T.StructField) -> list[str]:
     """The names by which the parts of a column are compared and updated."""
@@ -67,23 +70,33 @@ def snapshot_updates(old: DataFrame, new: DataFrame) -> DataFrame:
     differing = both.where(~F.col("old").eqNullSafe(F.col("new"))).select("_id", change.alias("change"))
     differing = written_once(differing, "differing-documents")
 
-    def wanted(docs: DataFrame, *changes: str) -> DataFrame:
-        ids = differing.where(F.col("change").isin(*changes)).select("_id")
-        return docs.join(broadcast_if_small(ids), "_id", "left_semi").dropDuplicates(["_id"])
+    # The new snapshot lacks removed documents and the old one added ones, so one look-up serves both.
+    ids = differing.where("change <> 'removed'").select("_id")
+    hashes = ids.select(F.xxhash64("_id").alias("__hash"))
+    held = broadcast_if_small(hashes, HASHED_IDS)
 
-    def document(values: list[Column]) -> Column:
-        return F.struct(*values).alias("document")
+    def wanted(docs: DataFrame) -> DataFrame:
+        if held is hashes:  # Too many to broadcast: a join by _id leaves documents where the next steps need them.
+            found = docs.join(ids, "_id", "left_semi")
+        else:  # An unchanged document with the hash of another is found too, and dropped below for lack of differing fields.
+            found = docs.where("_id IS NOT NULL").join(held, F.xxhash64("_id") == F.col("__hash"), "left_semi")
+        return found.dropDuplicates(["_id"])
 
-    none = F.array().cast("array<string>").alias("fields")
-    columns = [F.col(c) for c in new.columns if c != "_id"]
-    added = wanted(new, "added").select("_id", F.lit("added").alias("change"), none, document(columns))
-    pairs = wanted(old, "changed").alias("old").join(wanted(new, "changed").alias("new"), "_id")
+    pairs = wanted(new).alias("new").join(wanted(old).alias("old"), F.col("new._id") == F.col("old._id"), "left")
+    added = F.col("old._id").isNull()
     differ = {leaf: ~F.col(f"old.{leaf}").eqNullSafe(F.col(f"new.{leaf}")) for leaf in _compared(new)}
-    fields = F.array_compact(F.array(*[F.when(d, F.lit(leaf)) for leaf, d in differ.items()])).alias("fields")
-    values = _rebuilt(new, lambda leaf: F.when(differ[leaf], F.col(f"new.{leaf}")))
-    changed = pairs.select("_id", F.lit("changed").alias("change"), fields, document(values)).where(F.size("fields") > 0)
+    fields = F.array_compact(F.array(*[F.when(~added & d, F.lit(leaf)) for leaf, d in differ.items()]))
+    whole = F.struct(*[F.col(f"new.{c}") for c in new.columns if c != "_id"])
+    edits = F.struct(*_rebuilt(new, lambda leaf: F.when(differ[leaf], F.col(f"new.{leaf}"))))
+    present = pairs.select(
+        "new._id",
+        F.when(added, "added").otherwise("changed").alias("change"),
+        fields.alias("fields"),
+        F.when(added, whole).otherwise(edits).alias("document"),
+    ).where("change = 'added' OR size(fields) > 0")
+    none = F.array().cast("array<string>").alias("fields")
     gone = differing.where("change = 'removed'").select("_id", "change", none, F.lit(None).alias("document"))
-    return added.union(changed).union(gone)
+    return present.union(gone)
 
 
 def apply_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
