domain_tokens: documents are freed of copies where they are, without shuffling them

Symptom: Splitting search-domain tokens shuffled every document with all its annotation arrays, only to drop the few stored copies.
Evidence: On 210,832 catalog rows, 832 of them copies, 62 MB were shuffled, while the columns read take 9.5 MB in the files.
Fix: Copies are found from the ids and their places in the files, and the documents are flattened in the tasks that read them. Tests cover copied, null and empty rows and the plan.
Effect: at 1 GB of input CPU 254 -> 258 s, shuffle 0.62 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 143 -> 42 MB; at 6 GB of input CPU 996 -> 863 s, shuffle 3.76 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.68 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 210 -> 201 MB; with hot keys, at 1 GB of input CPU 288 -> 246 s, shuffle 0.62 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 143 -> 42 MB.

@@ -25,21 +25,23 @@ def _projection(columns: list[str]) -> list[Column | str]:
     return out
 
 
-def documents(catalog: DataFrame, *columns: str) -> DataFrame:
+def documents(catalog: DataFrame, *columns: str, in_place: bool = False) -> DataFrame:
     """One row per ``_id``, keeping only ``columns`` (all when none are given).
 
     Rows sharing an ``_id`` are copies of one stored document, so any of them will do.
     Project first: the dedup shuffles only the columns a job reads, and a nested path
     such as ``additional.view_count`` keeps just that field of the struct, so the scan
     reads only it. The aggregation is combined map-side, so a document copied into a
-    third of all rows still reaches the shuffle as one row per input split. For documents with
-    all their fields see :func:`whole_documents`.
+    third of all rows still reaches the shuffle as one row per input split.
+
+    ``in_place`` suits projections with long arrays: as in :func:`whole_documents`, only ids are
+    shuffled, for one more scan of that column. The steps that follow then run in the tasks of the scan.
     """
     cols = list(columns)
     if cols and "_id" not in cols:
         cols = ["_id", *cols]
     df = catalog.select(*_projection(cols)) if cols else catalog
-    return df.dropDuplicates(["_id"])
+    return whole_documents(df) if in_place else df.dropDuplicates(["_id"])
 
 
 def whole_documents(catalog: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def tokens(catalog: DataFrame) -> DataFrame:
 
 def domain_tokens(catalog: DataFrame) -> DataFrame:
     """Annotation rows with each search-domain token split into name and count."""
-    docs = metric_documents(catalog, [src for src, _ in ANNOTATION_ARRAYS])
+    docs = metric_documents(catalog, [src for src, _ in ANNOTATION_ARRAYS], in_place=True)
     flat = flatten(docs, ANNOTATION_ARRAYS, keep=["_id", "accession", "database"])
     return flat.select(
         "_id",

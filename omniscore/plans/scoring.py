@@ -57,15 +57,18 @@ def score_columns(
     ]
 
 
-def metric_documents(catalog: DataFrame, fields: list[str]) -> DataFrame:
-    """Deduplicated documents with key columns and a pruned ``additional`` struct."""
+def metric_documents(catalog: DataFrame, fields: list[str], in_place: bool = False) -> DataFrame:
+    """Deduplicated documents with key columns and a pruned ``additional`` struct.
+
+    ``in_place`` is that of :func:`documents`.
+    """
     pruned = catalog.select(
         "_id",
         "accession",
         "database",
         F.struct(*[F.col(f"additional.{f}").alias(f) for f in fields]).alias("additional"),
     )
-    return documents(pruned)
+    return documents(pruned, in_place=in_place)
 
 
 def with_denominators(docs: DataFrame, denominators: DataFrame) -> DataFrame:
