flatten_annotations: documents are freed of copies where they are, without shuffling them

Symptom: Flattening annotations and counts shuffled every document with its nine arrays, only to drop the few stored copies.
Evidence: On 210,832 catalog rows, 832 of them copies, 75 MB were shuffled, while the columns read take 10.5 MB in the files.
Fix: Copies are found from the ids and their places in the files, as for search-domain tokens, and the tasks that read the documents flatten them. Tests cover copied, null and empty rows and the plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 288 -> 258 s, shuffle 0.76 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.13 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 176 -> 42 MB; at 6 GB of input CPU 996 -> 954 s, shuffle 4.55 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.75 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 243 -> 201 MB; with hot keys, at 1 GB of input CPU 236 -> 230 s, shuffle 0.76 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.13 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 176 -> 42 MB.

@@ -35,7 +35,7 @@ def flatten_metrics(catalog: DataFrame) -> DataFrame:
 
 def flatten_annotations(catalog: DataFrame) -> DataFrame:
     """One row per combination of the five annotations and four raw counts, as text."""
-    docs = metric_documents(catalog, [src for src, _ in ANNOTATION_COUNT_ARRAYS])
+    docs = metric_documents(catalog, [src for src, _ in ANNOTATION_COUNT_ARRAYS], in_place=True)
     return flatten(docs, ANNOTATION_COUNT_ARRAYS, keep=KEYS)
 
 

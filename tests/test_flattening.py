@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from omniscore.plans import domains
+from omniscore.plans import catalog_views, domains
 from omniscore.schema import CATALOG_SCHEMA
 from omniscore.sources import read_catalog
 
@@ -39,3 +39,15 @@ def test_tokens_of_copied_and_odd_documents(catalog):
 
 def test_tokens_are_split_without_a_shuffle_of_documents(catalog):
     assert shuffles(domains.domain_tokens(catalog)) == 0
+
+
+def test_annotations_of_copied_and_odd_documents(catalog):
+    found = catalog_views.flatten_annotations(catalog)
+    assert Counter((r._id, r.flatDomain, r.flatTissue, r.flatDisease, r.flatViewCount) for r in found.collect()) == Counter(
+        [("full", d, t, None, v) for d in ("go~1", "go~x", None) for t in "ab" for v in "56"]
+        + [("bare", None, None, None, None), ("empty", None, None, None, None), (None, None, None, "d", None)]
+    )
+
+
+def test_annotations_are_flattened_without_a_shuffle_of_documents(catalog):
+    assert shuffles(catalog_views.flatten_annotations(catalog)) == 0
